@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchlens.functions.fields import field, split_fields
+from batchlens.operators.components import connected_components
 from batchlens.operators.nearest import nearest_match
 from batchlens.operators.positions import zip_by_position
 from batchlens.operators.relational import first_n_per_key, first_per_key
@@ -314,6 +315,12 @@ def zip_labels_with_probes(spark: SparkSession, root: str, right_skip: int = 1)
     return zipped.select("pos", "label", "probe")
 
 
+def outfit_item_components(spark: SparkSession, root: str) -> DataFrame:
+    """Clusters of items linked, transitively, by appearing in the same outfit line."""
+    (lines,) = _tables(spark, root, "outfit_lines")
+    return connected_components(parse_outfits(lines), "item_id", "seq")
+
+
 def category_top_items(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` most bought items of every category (ties by item id), ranked 1..k."""
     catalog, purchases = _tables(spark, root, "catalog", "purchases")
