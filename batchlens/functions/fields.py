@@ -14,9 +14,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text that is 1 to 18 ASCII digits always fits a signed 64-bit number.
-DIGITS_1_TO_18 = r"^[0-9]{1,18}$"
+DIGITS_1_TO_18 = r"^[0-9]{1,18}\z"
 # Optional sign and ASCII digits, no spaces; range is checked by a 32-bit cast.
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 
 
 def split_fields(line: Column | str, sep: str) -> Column:
@@ -35,6 +35,15 @@ def is_true(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def reason_unless(valid: Column, reason: Column) -> Column:
+    """NULL for valid rows; ``reason`` (evaluated only for the others) otherwise.
+
+    Keeping the validity test to one cheap expression means the filter that
+    keeps the readable rows never evaluates the detailed diagnosis.
+    """
+    return F.when(is_true(valid), F.lit(None).cast("string")).otherwise(reason)
+
+
 def digits_1_to_18(text: Column) -> Column:
     return is_true(text.rlike(DIGITS_1_TO_18))
 

@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from batchlens.operators.materialize import checkpointed
+
 
 def _shrink(counts: dict, k: int) -> dict:
     if len(counts) <= k:
@@ -53,10 +55,8 @@ def frequent_items(df: DataFrame, column: str, phi: float, eps: float) -> DataFr
             {"item": [None, *counts.keys()], "n": [total, *counts.values()]}
         ).astype({"item": object, "n": "int64"})
 
-    summaries = (
-        df.select(F.col(column).cast("string").alias("item"))
-        .mapInPandas(summarise, "item string, n long")
-        .checkpoint(eager=True)
+    summaries = checkpointed(
+        df.select(F.col(column).cast("string").alias("item")).mapInPandas(summarise, "item string, n long")
     )
     total = summaries.where(F.col("item").isNull()).agg(F.sum("n")).first()[0] or 0
     merged = summaries.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("n").alias("n_est"))

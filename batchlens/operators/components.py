@@ -18,14 +18,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.session import checkpoint_root
+from batchlens.operators.materialize import checkpointed
 
 
 def connected_components(memberships: DataFrame, item: str, group: str, max_rounds: int = 100) -> DataFrame:
     """``item, component, size``: component = smallest item of the component, size = its items."""
-    checkpoint_root(memberships.sparkSession)
-    edges = memberships.select(F.col(item).alias("item"), F.col(group).alias("grp")).distinct().checkpoint(eager=True)
-    labels = edges.select("item").distinct().withColumn("label", F.col("item")).checkpoint(eager=True)
+    edges = checkpointed(memberships.select(F.col(item).alias("item"), F.col(group).alias("grp")).distinct())
+    labels = checkpointed(edges.select("item").distinct().withColumn("label", F.col("item")))
     for _ in range(max_rounds):
         group_min = edges.join(labels, "item").groupBy("grp").agg(F.min("label").alias("glabel"))
         spread = edges.join(group_min, "grp").groupBy("item").agg(F.min("glabel").alias("label"))
@@ -33,7 +32,7 @@ def connected_components(memberships: DataFrame, item: str, group: str, max_roun
         jumped = spread.join(hop, "label", "left").select(
             "item", F.least(F.col("label"), F.coalesce(F.col("next"), F.col("label"))).alias("label")
         )
-        updated = jumped.checkpoint(eager=True)
+        updated = checkpointed(jumped)
         changed = updated.join(labels.withColumnRenamed("label", "old"), "item").where(F.col("label") != F.col("old"))
         labels = updated
         if changed.limit(1).count() == 0:

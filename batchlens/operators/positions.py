@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from batchlens.session import checkpoint_root
+from batchlens.operators.materialize import checkpointed
 
 ColumnLike = Column | str
 
@@ -39,11 +39,10 @@ def with_position(
     every value of that column, which must then lead ``order_by``; this suits a
     column with few values (the per-value start offsets are one row each).
     """
-    checkpoint_root(df.sparkSession)
     keys = _cols(order_by)
     if within is not None:
         keys = [F.col(within), *keys]
-    fixed = df.orderBy(*keys).checkpoint(eager=True)
+    fixed = checkpointed(df.orderBy(*keys))
     tagged = fixed.withColumn("_part", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id())
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"), F.min("_row").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from batchlens.functions.fields import field, split_fields
 from batchlens.operators.components import connected_components
+from batchlens.operators.materialize import checkpointed
 from batchlens.operators.nearest import nearest_match
 from batchlens.operators.positions import zip_by_position
 from batchlens.operators.relational import first_n_per_key, first_per_key
@@ -112,8 +113,12 @@ def anchors_of(buyers: DataFrame, key: str = "probe") -> DataFrame:
 
 
 def companions(probes: DataFrame, purchases: DataFrame, max_buyers: int = MAX_BUYERS) -> DataFrame:
-    """``probe, user_id, companion, distance, companion_seq`` for each buyer of each probe."""
-    buyers = first_buyers(probes, purchases, max_buyers)
+    """``probe, user_id, companion, distance, companion_seq`` for each buyer of each probe.
+
+    The kept buyers (at most ``max_buyers`` per probe) feed three branches, so
+    they are checkpointed once instead of re-reading the history per branch.
+    """
+    buyers = checkpointed(first_buyers(probes, purchases, max_buyers))
     pairs = buyers.select("probe", "user_id").distinct().join(anchors_of(buyers), "probe")
     history = valid_day_purchases(purchases).join(pairs.select("user_id").distinct(), "user_id", "left_semi")
     per_day = first_per_key(history, ["user_id", "mmdd"], "seq").select(

@@ -15,13 +15,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.functions.fields import as_long, digits_1_to_18, field, split_fields
+from batchlens.functions.fields import as_long, digits_1_to_18, field, reason_unless, split_fields
 from batchlens.operators.relational import sum_by_key, top_k
 from batchlens.operators.validation import Parsed, split_valid, write_rejects
 from batchlens.sources.tables import read_table
 from batchlens.sources.text import write_delimited
 
 COUNTERS = ["up_packets", "down_packets", "up_bytes", "down_bytes"]
+# A readable traffic line as one pattern: six fields, four counters of 1 to 18
+# digits, then anything.
+READABLE_RECORD = r"(?s)^(?:[^ ]* ){6}[0-9]{1,18} [0-9]{1,18} [0-9]{1,18} [0-9]{1,18}(?: .*)?\z"
 MS_PER_DAY = 86_400_000
 # Largest epoch day a DATE can hold as a 32-bit day number.
 MAX_EPOCH_DAY = 2_147_483_647
@@ -41,9 +44,10 @@ def parse_traffic(lines: DataFrame, on_error: str = "quarantine") -> Parsed:
         field(F.col("_f"), 5).alias("category"),
         *[field(F.col("_f"), 6 + i).alias(f"_{name}") for i, name in enumerate(COUNTERS)],
     )
-    reason = F.when(F.col("_n") < 10, F.lit("fewer than 10 fields"))
+    diagnosis = F.when(F.col("_n") < 10, F.lit("fewer than 10 fields"))
     for name in COUNTERS:
-        reason = reason.when(~digits_1_to_18(F.col(f"_{name}")), F.lit(f"{name} is not 1 to 18 digits"))
+        diagnosis = diagnosis.when(~digits_1_to_18(F.col(f"_{name}")), F.lit(f"{name} is not 1 to 18 digits"))
+    reason = reason_unless(F.col("line").rlike(READABLE_RECORD), diagnosis)
     row_columns = [
         "seq",
         "src",

@@ -17,12 +17,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.functions.fields import as_long, digits_1_to_18, field, split_fields
+from batchlens.functions.fields import as_long, digits_1_to_18, field, reason_unless, split_fields
 from batchlens.operators.relational import count_by_key, filter_equals, filter_suffix, first_per_key
 from batchlens.operators.validation import Parsed, split_valid, write_rejects
 from batchlens.sources.tables import read_table
 from batchlens.sources.text import write_delimited, write_lines
 
+# A readable swipe line as one pattern: four fields, the day and hour keys as 1 to 18
+# digits, two more fields, then anything.
+READABLE_SWIPE = r"(?s)^(?:[^,]*,){4}[0-9]{1,18},[0-9]{1,18},[^,]*,[^,]*(?:,.*)?\z"
+
 SWIPE_COLUMNS = ["seq", "src", "route", "terminal", "card", "day_key", "hour_key", "class_tag"]
 
 
@@ -46,10 +50,11 @@ def parse_swipes(lines: DataFrame, on_error: str = "quarantine", keep_line: bool
         field(F.col("_f"), 7).alias("class_tag"),
         F.size("_f").alias("_n"),
     )
-    reason = (
+    reason = reason_unless(
+        F.col("line").rlike(READABLE_SWIPE),
         F.when(F.col("_n") < 8, F.lit("fewer than 8 fields"))
         .when(~digits_1_to_18(F.col("_day")), F.lit("day key is not 1 to 18 digits"))
-        .when(~digits_1_to_18(F.col("hour_text")), F.lit("hour key is not 1 to 18 digits"))
+        .when(~digits_1_to_18(F.col("hour_text")), F.lit("hour key is not 1 to 18 digits")),
     )
     row_columns = [
         "seq",
