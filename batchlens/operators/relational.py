@@ -84,3 +84,26 @@ def top_k(
     limited = df.orderBy(*order_by).limit(k)
     window = Window.orderBy(*order_by)
     return limited.withColumn(rank, F.row_number().over(window).cast(rank_type))
+
+
+def sort_by_key(df: DataFrame, keys: Sequence[ColumnLike] | ColumnLike) -> DataFrame:
+    """Rows in ascending key order: numbers numerically, text by code point (a parallel range sort)."""
+    return df.orderBy(*_cols(keys))
+
+
+def ordered_union(
+    df: DataFrame,
+    keys: Sequence[str],
+    item: str,
+    order_by: Sequence[str],
+    rank: str = "rank",
+) -> DataFrame:
+    """Per key, each distinct ``item`` once at its first occurrence in ``order_by`` order,
+    numbered 1.. in that order.
+
+    The first occurrence is a per-(key, item) limit, reduced in every task before
+    the shuffle; the numbering is a window per key over the distinct items only.
+    """
+    first = first_per_key(df, [*keys, item], list(order_by))
+    window = Window.partitionBy(*keys).orderBy(*order_by)
+    return first.select(*keys, item, F.row_number().over(window).cast("int").alias(rank))

@@ -29,7 +29,7 @@ the runtime size of each side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.functions.fields import field, split_fields
@@ -37,7 +37,7 @@ from batchlens.operators.components import connected_components
 from batchlens.operators.materialize import checkpointed
 from batchlens.operators.nearest import nearest_match
 from batchlens.operators.positions import zip_by_position
-from batchlens.operators.relational import first_n_per_key, first_per_key
+from batchlens.operators.relational import first_n_per_key, first_per_key, ordered_union
 from batchlens.operators.validation import Parsed, split_valid, write_rejects
 from batchlens.sources.tables import read_table
 from batchlens.sources.text import write_delimited, write_item_lists
@@ -156,9 +156,7 @@ def ranked_recommendations(companion_rows: DataFrame, members: DataFrame) -> Dat
         .distinct()
     )
     candidates = hits.join(members, "seq").select("probe", "item_id", "seq", "slot", "pos")
-    first = first_per_key(candidates, ["probe", "item_id"], ["seq", "slot", "pos"])
-    order = Window.partitionBy("probe").orderBy("seq", "slot", "pos")
-    return first.select("probe", "item_id", F.row_number().over(order).cast("int").alias("rank"))
+    return ordered_union(candidates, ["probe"], "item_id", ["seq", "slot", "pos"])
 
 
 def item_lists(ranked: DataFrame) -> DataFrame:

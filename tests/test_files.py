@@ -40,3 +40,22 @@ def test_staging_refuses_existing_path_unless_replacing(spark, odd, out_dir):
     with pytest.raises(Exception):
         stage_dataset(df, f"{out_dir}/s")
     assert stage_dataset(df, f"{out_dir}/s", mode="overwrite").count() == df.count()
+
+
+def test_read_delimited_positions_types_and_errors(spark, out_dir):
+    from batchlens.sources.text import read_delimited
+
+    path = f"{out_dir}/log"
+    import os
+
+    os.makedirs(path)
+    # Made-up log lines: a header, a short line, a bad number and extra fields.
+    with open(f"{path}/a.txt", "w", encoding="utf-8") as f:
+        f.write("id,route,day\nr1,线路10,20150802,x\nr2,short\nr3,线路6,2O15\nr4,线路6,-7\n")
+    spec = [(1, "route", "string"), (2, "day", "bigint")]
+    dropped = read_delimited(spark, path, ",", spec, on_error="drop").rows
+    assert [(r.route, r.day) for r in dropped.orderBy("order").collect()] == [("线路10", 20150802), ("线路6", -7)]
+    parsed = read_delimited(spark, path, ",", spec, on_error="quarantine")
+    assert parsed.rejects.count() == 3
+    with pytest.raises(Exception, match="unreadable line"):
+        read_delimited(spark, path, ",", spec).rows.collect()
