@@ -103,3 +103,54 @@ SELECT word, count(*) AS n
 FROM (SELECT unnest(regexp_extract_all(lower(line), '(\p{Han}|[\p{Latin}0-9]+)', 1)) AS word FROM prose_lines)
 GROUP BY word
 """
+
+# Greedy longest-match segmentation as a recursive query: Han runs are consumed word by
+# word, trying dictionary entries of 5, 4, 3 and 2 characters (the dictionary's lengths)
+# before a single character; Latin and digit runs are words as they are.
+SEGMENTED_WORDS_SQL = r"""
+WITH RECURSIVE
+lex AS (SELECT DISTINCT word FROM lexicon WHERE kind = 'word'),
+stops AS (SELECT DISTINCT word FROM lexicon WHERE kind = 'stop'),
+runs AS (
+  SELECT seq, src,
+         unnest(regexp_extract_all(lower(line), '\p{Han}+|[\p{Latin}0-9]+')) AS run,
+         generate_subscripts(regexp_extract_all(lower(line), '\p{Han}+|[\p{Latin}0-9]+'), 1) AS idx
+  FROM prose_lines
+),
+han AS (
+  SELECT seq, src, idx, 0 AS k, CAST(NULL AS VARCHAR) AS word, run AS rest
+  FROM runs WHERE regexp_full_match(run, '\p{Han}+')
+  UNION ALL
+  SELECT h.seq, h.src, h.idx, h.k + 1,
+         coalesce(l5.word, l4.word, l3.word, l2.word, substr(h.rest, 1, 1)) AS word,
+         substr(h.rest, length(coalesce(l5.word, l4.word, l3.word, l2.word, substr(h.rest, 1, 1))) + 1) AS rest
+  FROM han h
+  LEFT JOIN lex l5 ON l5.word = substr(h.rest, 1, 5) AND length(h.rest) >= 5
+  LEFT JOIN lex l4 ON l4.word = substr(h.rest, 1, 4) AND length(h.rest) >= 4
+  LEFT JOIN lex l3 ON l3.word = substr(h.rest, 1, 3) AND length(h.rest) >= 3
+  LEFT JOIN lex l2 ON l2.word = substr(h.rest, 1, 2) AND length(h.rest) >= 2
+  WHERE length(h.rest) > 0
+),
+words AS (
+  SELECT seq, src, idx, k, word FROM han WHERE k > 0
+  UNION ALL
+  SELECT seq, src, idx, 1 AS k, run AS word FROM runs WHERE NOT regexp_full_match(run, '\p{Han}+')
+),
+kept AS (
+  SELECT seq, src, idx, k, word FROM words WHERE word NOT IN (SELECT word FROM stops)
+),
+segmented AS (
+  SELECT seq, src, CAST(row_number() OVER (PARTITION BY seq ORDER BY idx, k) - 1 AS INTEGER) AS pos, word FROM kept
+)
+"""
+
+CHINESE_WORD_COUNT_SQL = SEGMENTED_WORDS_SQL + "SELECT word, count(*) AS n FROM segmented GROUP BY word"
+
+SEGMENT_TEXT_SQL = SEGMENTED_WORDS_SQL + "SELECT seq, pos, word FROM segmented"
+
+WORD_COUNT_BY_FILE_SQL = SEGMENTED_WORDS_SQL + "SELECT src, word, count(*) AS n FROM segmented GROUP BY src, word"
+
+WORD_TOP_K_SQL = SEGMENTED_WORDS_SQL + """
+, counts AS (SELECT word, count(*) AS n FROM segmented GROUP BY word)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank, word, n FROM counts QUALIFY rank <= 1000
+"""

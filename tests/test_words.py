@@ -100,3 +100,18 @@ def test_written_counts(spark, sf, out_dir):
     got = dict(ln.value.split("\t") for ln in lines)
     want = {r.word: str(r.n) for r in Wd.chinese_word_count(spark, sf).collect()}
     assert got == want
+
+
+SQL_QUERIES = [
+    (Wd.chinese_word_count, Wd.CHINESE_WORD_COUNT_SQL),
+    (Wd.segment_text, Wd.SEGMENT_TEXT_SQL),
+    (Wd.word_count_by_file, Wd.WORD_COUNT_BY_FILE_SQL),
+    (Wd.word_top_k, Wd.WORD_TOP_K_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", SQL_QUERIES, ids=[q.__name__ for q, _ in SQL_QUERIES])
+@pytest.mark.parametrize("root_name", ["sf", "odd"])
+def test_segmentation_matches_recursive_reference_sql(spark, request, root_name, query, sql):
+    root = request.getfixturevalue(root_name)
+    assert_same_rows(query(spark, root), root, sql)
