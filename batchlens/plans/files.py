@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from batchlens.operators.positions import with_position
 from batchlens.session import scratch_path
 from batchlens.sources.staging import stage_dataset
 from batchlens.sources.tables import read_table
-from batchlens.sources.text import read_lines, write_lines
+from batchlens.sources.text import number_lines, read_lines, write_lines
 
 
 def dataset_staging(spark: SparkSession, root: str, cache: bool = False) -> DataFrame:
@@ -24,8 +23,8 @@ def text_roundtrip(lines: DataFrame, path: str, order_by: str = "seq", mode: str
     return inside a line survives byte for byte.
     """
     write_lines(lines, path, "line", order_by, mode=mode)
-    back = read_lines(lines.sparkSession, path)
-    return with_position(back, "order", "pos").select("pos", "line")
+    back = read_lines(lines.sparkSession, path, line_sep="\n")
+    return number_lines(back, "pos").select("pos", "line")
 
 
 def lines_text_roundtrip(spark: SparkSession, root: str) -> DataFrame:

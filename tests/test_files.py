@@ -59,3 +59,24 @@ def test_read_delimited_positions_types_and_errors(spark, out_dir):
     assert parsed.rejects.count() == 3
     with pytest.raises(Exception, match="unreadable line"):
         read_delimited(spark, path, ",", spec).rows.collect()
+
+
+def test_reading_order_survives_split_files(spark, out_dir):
+    from batchlens.sources.text import number_lines, read_lines
+
+    path = f"{out_dir}/many"
+    import os
+
+    os.makedirs(path)
+    for name, start in (("b.txt", 5000), ("a.txt", 0)):
+        with open(f"{path}/{name}", "w", encoding="utf-8") as f:
+            f.write("".join(f"line {i}\n" for i in range(start, start + 5000)))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = read_lines(spark, path)
+        assert lines.rdd.getNumPartitions() > 10
+        got = [r.line for r in number_lines(lines).orderBy("pos").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == [f"line {i}" for i in range(10000)]
