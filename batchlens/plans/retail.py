@@ -36,7 +36,7 @@ from batchlens.functions.fields import field, split_fields
 from batchlens.operators.components import connected_components
 from batchlens.operators.materialize import checkpointed
 from batchlens.operators.nearest import nearest_match
-from batchlens.operators.positions import zip_by_position
+from batchlens.operators.positions import with_position
 from batchlens.operators.relational import first_n_per_key, first_per_key, ordered_union
 from batchlens.operators.validation import Parsed, split_valid, write_rejects
 from batchlens.sources.tables import read_table
@@ -310,12 +310,16 @@ def write_outfit_recommendation_with_fallback(spark: SparkSession, root: str, ou
 
 
 def zip_labels_with_probes(spark: SparkSession, root: str, right_skip: int = 1) -> DataFrame:
-    """Pair the i-th test label with the (i + right_skip)-th substitution probe, both in seq order."""
+    """Pair the i-th test label with the (i + right_skip)-th substitution probe, both in seq order.
+
+    Labels and probes come from the same test rows, so the rows are numbered
+    once and the numbering is joined with itself, shifted by ``right_skip``.
+    """
     tests, catalog, purchases = _tables(spark, root, "test_items", "catalog", "purchases")
-    labels = tests.select(F.col("seq").alias("_lseq"), F.col("item_id").alias("label"))
-    probes = substitute_cold_items(tests, catalog, purchases).select(F.col("seq").alias("_pseq"), "probe")
-    zipped = zip_by_position(labels, probes, "_lseq", "_pseq", right_skip=right_skip)
-    return zipped.select("pos", "label", "probe")
+    numbered = with_position(substitute_cold_items(tests, catalog, purchases).select("seq", "label", "probe"), "seq")
+    labels = numbered.select("pos", "label")
+    probes = numbered.select((F.col("pos") - F.lit(right_skip)).alias("pos"), "probe")
+    return labels.join(probes, "pos").select("pos", "label", "probe")
 
 
 def outfit_item_components(spark: SparkSession, root: str) -> DataFrame:
