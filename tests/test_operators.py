@@ -105,3 +105,20 @@ def test_frequent_items_bounds_with_a_hot_item(spark):
     for item, est in got.items():
         assert counts[item] >= (phi - eps) * n
         assert counts[item] - eps * n <= est <= counts[item]
+
+
+def test_hot_key_is_cut_before_the_shuffle(spark):
+    import contextlib
+    import io
+
+    # One key holds a third of all rows.
+    data = [("hot", i) for i in range(3000)] + [(f"k{i % 300}", i) for i in range(6000)]
+    df = spark.createDataFrame(data, "k string, v long").repartition(8)
+    limited = first_n_per_key(df, "k", "v", 5)
+    got = Counter(r.k for r in limited.collect())
+    assert got["hot"] == 5 and len(got) == 301 and all(n == 5 for n in got.values())
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        limited.explain()
+    plan = buffer.getvalue()
+    assert plan.index("WindowGroupLimit") < plan.rindex("Partial") and "Exchange" in plan
