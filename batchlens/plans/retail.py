@@ -146,17 +146,45 @@ def parse_outfits(lines: DataFrame) -> DataFrame:
     return members.select("seq", "set_id", F.col("slot").cast("int"), F.col("pos").cast("int"), "item_id")
 
 
+def ordered_members(members: DataFrame) -> DataFrame:
+    """Members with ``member_order``, a single number that sorts like (line seq, slot, pos).
+
+    When the largest seq, slot and position fit together in 62 bits (checked
+    with one small aggregate) the three are packed into one long, which keeps
+    their order exactly; otherwise the members are numbered 1.. in that order
+    and stored.  Either way, first occurrences become a hash ``min``.
+    """
+    if "member_order" in members.columns:
+        return members
+    bounds = members.agg(
+        F.min("seq").alias("lo"), F.max("seq").alias("seq"), F.max("slot").alias("slot"), F.max("pos").alias("pos")
+    ).first()
+    if bounds.lo is None:
+        return members.withColumn("member_order", F.lit(0).cast("long"))
+    slot_bits = max(int(bounds.slot).bit_length(), 1)
+    pos_bits = max(int(bounds.pos).bit_length(), 1)
+    if bounds.lo >= 0 and int(bounds.seq).bit_length() + slot_bits + pos_bits <= 62:
+        packed = (
+            F.shiftleft(F.col("seq"), slot_bits + pos_bits)
+            + F.shiftleft(F.col("slot").cast("long"), pos_bits)
+            + F.col("pos").cast("long")
+        )
+        return members.withColumn("member_order", packed)
+    return with_position(members, ["seq", "slot", "pos"], "member_order")
+
+
 def ranked_recommendations(companion_rows: DataFrame, members: DataFrame) -> DataFrame:
     """``probe, item_id, rank``: members of lines holding a companion, first occurrences in member order."""
+    ordered = ordered_members(members)
     hits = (
         companion_rows.select("probe", F.col("companion").alias("item_id"))
         .distinct()
-        .join(members.select("item_id", "seq"), "item_id")
+        .join(ordered.select("item_id", "seq"), "item_id")
         .select("probe", "seq")
         .distinct()
     )
-    candidates = hits.join(members, "seq").select("probe", "item_id", "seq", "slot", "pos")
-    return ordered_union(candidates, ["probe"], "item_id", ["seq", "slot", "pos"])
+    candidates = hits.join(ordered.select("seq", "item_id", "member_order"), "seq")
+    return ordered_union(candidates, ["probe"], "item_id", ["member_order"])
 
 
 def item_lists(ranked: DataFrame) -> DataFrame:
@@ -173,7 +201,7 @@ def recommend(
     Labels without any recommendation keep an empty list.
     """
     probes = pairs.select("probe").distinct()
-    lists = item_lists(ranked_recommendations(companions(probes, purchases, max_buyers), members))
+    lists = item_lists(ranked_recommendations(companions(probes, purchases, max_buyers), ordered_members(members)))
     joined = pairs.join(lists, "probe", "left")
     return joined.withColumn("items", F.coalesce(F.col("items"), F.array().cast("array<string>")))
 

@@ -143,3 +143,14 @@ def test_written_validation(spark, sf, out_dir):
     assert {r.reason for r in bad.select("reason").distinct().collect()} <= {
         "day is null", "day is not 8 digits", "day is not a calendar date"
     }
+
+
+def test_member_order_follows_line_slot_position(spark):
+    # Made-up lines, one with a very large seq that cannot be packed.
+    rows = [(3, "a 1,2;3"), (1, "b 4;5,6"), (2, "c ;7")]
+    for extra in ([], [(2**61, "d 8")]):
+        lines = spark.createDataFrame(rows + extra, "seq long, line string")
+        ordered = RT.ordered_members(RT.parse_outfits(lines)).orderBy("member_order").collect()
+        got = [(r.seq, r.slot, r.pos) for r in ordered]
+        assert got == sorted(got)
+        assert len({r.member_order for r in ordered}) == len(ordered)
