@@ -43,7 +43,7 @@ from batchlens.sources.tables import read_table
 from batchlens.sources.text import write_delimited, write_item_lists
 
 MAX_BUYERS = 1000
-VALID_DAY = r"^[0-9]{8}$"
+VALID_DAY = r"^[0-9]{8}\z"
 
 
 # ---- building blocks ------------------------------------------------------------------
@@ -108,7 +108,9 @@ def anchors_of(buyers: DataFrame, key: str = "probe") -> DataFrame:
     """``key, buyers, anchor``: the truncated mean mmdd of the kept purchases."""
     agg = buyers.groupBy(key).agg(F.count(F.lit(1)).alias("buyers"), F.sum("mmdd").alias("_sum"))
     return agg.select(
-        key, F.col("buyers").cast("int").alias("buyers"), F.floor(F.col("_sum") / F.col("buyers")).cast("int").alias("anchor")
+        key,
+        F.col("buyers").cast("int").alias("buyers"),
+        F.expr("_sum div buyers").cast("int").alias("anchor"),
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from batchlens.functions.segment import load_lexicon, segment_words
 from batchlens.operators.relational import count_by_key, sum_by_key
 from batchlens.plans.cells import CELL, COLUMNS, latest_cells
-from batchlens.plans.retail import valid_day_purchases
+from batchlens.plans.retail import VALID_DAY, valid_day_purchases
 from batchlens.plans.traffic import COUNTERS, parse_traffic
 from batchlens.plans.transit import parse_swipes
 from batchlens.session import scratch_path
@@ -44,7 +44,7 @@ def word_counts_delta(spark: SparkSession, lexicon: DataFrame) -> Delta:
 
 
 def purchase_counts_delta(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    ok = F.coalesce(F.col("day").rlike(r"^[0-9]{8}$"), F.lit(False))
+    ok = F.coalesce(F.col("day").rlike(VALID_DAY), F.lit(False))
     rejects = batch.where(~ok).select("seq", "user_id", "item_id", "day", F.lit("day is not 8 digits").alias("reason"))
     return count_by_key(valid_day_purchases(batch), ["item_id", "day"]), rejects
 
