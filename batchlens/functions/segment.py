@@ -17,10 +17,13 @@ is a bounded reference table; :func:`load_lexicon` refuses one larger than
 
 from __future__ import annotations
 
+import sys
+
 from dataclasses import dataclass
 
 import pandas as pd
 import regex
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
@@ -32,6 +35,10 @@ _RUNS = regex.compile(r"(\p{Han}+)|([\p{Latin}0-9]+)")
 
 LEXICON_MAX_ENTRIES = 5_000_000
 
+# Functions of this module run inside Python workers; ship them by value so the
+# workers need only pandas and the regex module, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -84,11 +91,12 @@ def load_lexicon(lexicon: DataFrame, max_entries: int = LEXICON_MAX_ENTRIES) ->
 
 def segment_words(spark: SparkSession, text: Column, lexicon: Lexicon) -> Column:
     """``array<string>`` of the words of ``text`` using ``lexicon``."""
-    shipped = spark.sparkContext.broadcast(lexicon)
+    # Broadcast values use the standard pickler, so ship built-in types only.
+    shipped = spark.sparkContext.broadcast((lexicon.words, lexicon.stops, lexicon.longest))
 
     @F.pandas_udf(ArrayType(StringType()))
     def _segment(lines: pd.Series) -> pd.Series:
-        lex = shipped.value
+        lex = Lexicon(*shipped.value)
         return pd.Series([segment(line, lex) for line in lines])
 
     return _segment(text)

@@ -14,15 +14,22 @@ returns every item with count at least ``phi * N`` and none below
 
 from __future__ import annotations
 
+import sys
+
 import math
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.operators.materialize import checkpointed
 
+# Functions of this module run inside Python workers; ship them by value so the
+# workers need only pandas and the regex module, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _shrink(counts: dict, k: int) -> dict:
     if len(counts) <= k:

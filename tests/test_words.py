@@ -115,3 +115,31 @@ SQL_QUERIES = [
 def test_segmentation_matches_recursive_reference_sql(spark, request, root_name, query, sql):
     root = request.getfixturevalue(root_name)
     assert_same_rows(query(spark, root), root, sql)
+
+
+def test_segmentation_runs_where_workers_cannot_import_the_package(data_root, tmp_path):
+    import os
+    import subprocess
+    import sys
+    import textwrap
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = textwrap.dedent(
+        f"""
+        import sys
+        sys.path.insert(0, {repo!r})
+        from pyspark.sql import SparkSession
+        from batchlens.plans import words
+        spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+                 .config("spark.checkpoint.dir", {str(tmp_path / "ckpt")!r}).getOrCreate())
+        print("WORDS", words.chinese_word_count(spark, {data_root + "/sf0.001"!r}).count())
+        print("HEAVY", words.word_heavy_hitters_approx(spark, {data_root + "/sf0.001"!r}).count())
+        spark.stop()
+        """
+    )
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run(
+        [sys.executable, "-c", script], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=600
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert "WORDS" in done.stdout and "HEAVY" in done.stdout
