@@ -43,6 +43,7 @@ def parse_traffic(lines: DataFrame, on_error: str = "quarantine") -> Parsed:
         field(F.col("_f"), 4).alias("host"),
         field(F.col("_f"), 5).alias("category"),
         *[field(F.col("_f"), 6 + i).alias(f"_{name}") for i, name in enumerate(COUNTERS)],
+        field(F.col("_f"), 10).alias("status"),
     )
     diagnosis = F.when(F.col("_n") < 10, F.lit("fewer than 10 fields"))
     for name in COUNTERS:
@@ -56,6 +57,7 @@ def parse_traffic(lines: DataFrame, on_error: str = "quarantine") -> Parsed:
         "category",
         *[as_long(F.col(f"_{name}")).alias(name) for name in COUNTERS],
         as_long(F.col("_ms")).alias("epoch_ms"),
+        "status",
     ]
     return split_valid(tagged, reason, row_columns, ["seq", "src", "line"], on_error, "traffic line")
 
@@ -66,7 +68,7 @@ def records(spark: SparkSession, root: str) -> DataFrame:
 
 def traffic_parse(spark: SparkSession, root: str, on_error: str = "quarantine") -> DataFrame:
     """Readable traffic lines as typed rows."""
-    return parse_traffic(read_table(spark, root, "traffic_lines"), on_error).rows.drop("epoch_ms")
+    return parse_traffic(read_table(spark, root, "traffic_lines"), on_error).rows.drop("epoch_ms", "status")
 
 
 def subscriber_totals(rows: DataFrame) -> DataFrame:
@@ -103,16 +105,31 @@ def traffic_category_totals(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def dated(rows: DataFrame) -> DataFrame:
+    """Records with a readable f0, with ``day`` = its UTC calendar date."""
+    day_number = F.floor(F.col("epoch_ms") / F.lit(MS_PER_DAY))
+    kept = rows.where(day_number.isNotNull() & (day_number <= MAX_EPOCH_DAY))
+    return kept.withColumn("day", F.date_from_unix_date(day_number.cast("int")))
+
+
 def traffic_daily_subscriber_totals(spark: SparkSession, root: str) -> DataFrame:
     """Bytes up and down per subscriber and UTC calendar day of f0 (lines with a readable f0)."""
-    day_number = F.floor(F.col("epoch_ms") / F.lit(MS_PER_DAY))
-    dated = records(spark, root).where(day_number.isNotNull() & (day_number <= MAX_EPOCH_DAY))
-    dated = dated.withColumn("day", F.date_from_unix_date(day_number.cast("int")))
-    return dated.groupBy("subscriber", "day").agg(
+    return dated(records(spark, root)).groupBy("subscriber", "day").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("up_bytes").alias("up_bytes"), F.sum("down_bytes").alias("down_bytes")
     )
 
 
+def traffic_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Lines and bytes moved (up plus down) per UTC day and status code f10.
+
+    Lines with a readable f0 count; a line without f10 has a NULL status.  Watching
+    error statuses next to the traffic totals shows days when records go bad.
+    """
+    return dated(records(spark, root)).groupBy("day", "status").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(F.col("up_bytes") + F.col("down_bytes")).alias("bytes")
+    )
+
+
 def traffic_bytes_quantiles_approx(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
     """Median, 90th and 99th percentile of bytes down per record, per category.
 
@@ -132,7 +149,7 @@ WITH split_lines AS (
 ), records AS (
   SELECT seq, src, f[1] AS ms_text, f[2] AS subscriber, f[5] AS host, f[6] AS category,
          TRY_CAST(f[7] AS BIGINT) AS up_packets, TRY_CAST(f[8] AS BIGINT) AS down_packets,
-         TRY_CAST(f[9] AS BIGINT) AS up_bytes, TRY_CAST(f[10] AS BIGINT) AS down_bytes
+         TRY_CAST(f[9] AS BIGINT) AS up_bytes, TRY_CAST(f[10] AS BIGINT) AS down_bytes, f[11] AS status
   FROM split_lines
   WHERE len(f) >= 10
     AND regexp_full_match(f[7], '[0-9]{1,18}') AND regexp_full_match(f[8], '[0-9]{1,18}')
@@ -168,3 +185,10 @@ SELECT subscriber, CAST(DATE '1970-01-01' + CAST(floor(CAST(ms_text AS BIGINT) /
 FROM records WHERE regexp_full_match(ms_text, '[0-9]{1,18}')
 GROUP BY 1, 2
 """
+
+STATUS_COUNTS_SQL = READABLE_TRAFFIC_SQL + """
+SELECT CAST(DATE '1970-01-01' + CAST(floor(CAST(ms_text AS BIGINT) / 86400000) AS INTEGER) AS DATE) AS day, status,
+       count(*) AS lines, sum(up_bytes + down_bytes)::BIGINT AS bytes
+FROM records WHERE regexp_full_match(ms_text, '[0-9]{1,18}')
+GROUP BY 1, 2
+"""

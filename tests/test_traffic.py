@@ -40,6 +40,7 @@ QUERIES = [
     (R.traffic_top_subscribers, R.TOP_SUBSCRIBERS_SQL),
     (R.traffic_category_totals, R.CATEGORY_TOTALS_SQL),
     (R.traffic_daily_subscriber_totals, R.DAILY_SUBSCRIBER_TOTALS_SQL),
+    (R.traffic_status_counts, R.STATUS_COUNTS_SQL),
 ]
 
 
