@@ -14,7 +14,7 @@ and hours shrink to one row per key and task before any data moves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchlens.functions.fields import as_long, digits_1_to_18, field, reason_unless, split_fields
@@ -176,6 +176,31 @@ def transit_distinct_cards_approx(spark: SparkSession, root: str, rsd: float = 0
     )
 
 
+def late_lines(parsed: DataFrame, block_lines: int = 100_000) -> DataFrame:
+    """Readable lines whose day key is earlier than the largest day key read before them in
+    the same file: ``seq, src, day_key, latest_day`` (the largest earlier day key).
+
+    A file's running maximum is split so that no file, however large, lands in
+    one task: lines fall into blocks of ``block_lines`` consecutive seq values;
+    the maximum of every earlier block comes from a window over one row per
+    block, and the maximum within a block from a window over at most
+    ``block_lines`` rows.
+    """
+    rows = parsed.select("seq", "src", "day_key").withColumn("_block", F.floor(F.col("seq") / F.lit(block_lines)))
+    block_max = rows.groupBy("src", "_block").agg(F.max("day_key").alias("_bmax"))
+    earlier_blocks = Window.partitionBy("src").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = block_max.select("src", "_block", F.max("_bmax").over(earlier_blocks).alias("_before_block"))
+    earlier_in_block = Window.partitionBy("src", "_block").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    marked = rows.withColumn("_in_block", F.max("day_key").over(earlier_in_block)).join(prefix, ["src", "_block"])
+    latest = F.greatest(F.col("_before_block"), F.col("_in_block"))
+    return marked.where(F.col("day_key") < latest).select("seq", "src", "day_key", latest.alias("latest_day"))
+
+
+def transit_late_lines(spark: SparkSession, root: str, block_lines: int = 100_000) -> DataFrame:
+    """Swipe lines that arrived late: their day precedes a day already read in the same file."""
+    return late_lines(swipes(spark, root), block_lines)
+
+
 # ---- reference SQL (DuckDB), used by the tests ----------------------------------------
 
 READABLE_SWIPES_SQL = """
@@ -231,3 +256,11 @@ PEAK_HOUR_PER_ROUTE_SQL = READABLE_SWIPES_SQL + """
 SELECT route, arg_min(hour, (-n, hour)) AS hour, max(n) AS n, sum(n)::BIGINT AS total
 FROM per_hour GROUP BY route
 """
+
+LATE_LINES_SQL = READABLE_SWIPES_SQL + """
+SELECT seq, src, day_key, latest_day FROM (
+  SELECT seq, src, day_key,
+         max(day_key) OVER (PARTITION BY src ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_day
+  FROM swipes
+) WHERE day_key < latest_day
+"""

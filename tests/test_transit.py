@@ -69,6 +69,7 @@ QUERIES = [
     (T.transit_route_day_count, T.ROUTE_DAY_COUNT_SQL),
     (T.transit_hour_of_day_profile, T.HOUR_OF_DAY_PROFILE_SQL),
     (T.transit_peak_hour_per_route, T.PEAK_HOUR_PER_ROUTE_SQL),
+    (T.transit_late_lines, T.LATE_LINES_SQL),
 ]
 
 
@@ -117,3 +118,15 @@ def test_written_day_counts_and_quarantine(spark, sf, out_dir):
     with pytest.raises(Exception):
         T.write_transit_class_day_count(spark, sf, f"{out_dir}/counts", f"{out_dir}/bad2", tag="1")
     T.write_transit_class_day_count(spark, sf, f"{out_dir}/counts", f"{out_dir}/bad", tag="1", mode="overwrite")
+
+
+def test_late_lines_with_tiny_blocks_match_a_local_scan(spark, odd):
+    rows = sorted((r.seq, r.src, r.day_key) for r in T.swipes(spark, odd).collect())
+    latest: dict[str, int] = {}
+    want = set()
+    for seq, src, day in rows:
+        if src in latest and day < latest[src]:
+            want.add((seq, src, day, latest[src]))
+        latest[src] = max(latest.get(src, day), day)
+    got = {tuple(r) for r in T.late_lines(T.swipes(spark, odd), block_lines=7).collect()}
+    assert got == want and want
