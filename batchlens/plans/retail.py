@@ -175,8 +175,8 @@ def ordered_members(members: DataFrame) -> DataFrame:
     return with_position(members, ["seq", "slot", "pos"], "member_order")
 
 
-def ranked_recommendations(companion_rows: DataFrame, members: DataFrame) -> DataFrame:
-    """``probe, item_id, rank``: members of lines holding a companion, first occurrences in member order."""
+def companion_line_members(companion_rows: DataFrame, members: DataFrame) -> DataFrame:
+    """``probe, seq, item_id, member_order``: every member of every line holding a companion."""
     ordered = ordered_members(members)
     hits = (
         companion_rows.select("probe", F.col("companion").alias("item_id"))
@@ -185,7 +185,12 @@ def ranked_recommendations(companion_rows: DataFrame, members: DataFrame) -> Dat
         .select("probe", "seq")
         .distinct()
     )
-    candidates = hits.join(ordered.select("seq", "item_id", "member_order"), "seq")
+    return hits.join(ordered.select("seq", "item_id", "member_order"), "seq")
+
+
+def ranked_recommendations(companion_rows: DataFrame, members: DataFrame) -> DataFrame:
+    """``probe, item_id, rank``: members of lines holding a companion, first occurrences in member order."""
+    candidates = companion_line_members(companion_rows, members)
     return ordered_union(candidates, ["probe"], "item_id", ["member_order"])
 
 
