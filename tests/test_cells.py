@@ -7,6 +7,7 @@ import pytest
 from batchlens.plans import cells as C
 from oracle import assert_same_rows
 
+# Made-up cell puts for the test, including a retried put and an empty value.
 PUTS = [
     ("xiaoming", "info", "age", "25", 1),
     ("xiaoming", "info", "age", "26", 2),

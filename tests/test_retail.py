@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from batchlens.plans import retail as RT
 from oracle import assert_same_rows
 
+# Made-up history, catalogue, outfits and test items, including broken days and empty slots.
 HISTORY = [
     ("u1", "10", "20140110"), ("u1", "20", "20140305"), ("u2", "10", "20140501"),
     ("u2", "30", "20130308"), ("u2", "40", "20140302"), ("u3", "50", "20140720"),

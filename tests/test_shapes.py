@@ -9,6 +9,7 @@ import pytest
 from batchlens.plans import shapes as S
 from oracle import assert_same_rows
 
+# Made-up rectangle lines for the test, including deliberately broken ones.
 LINES = ["3 3", "2 6", "1 1", "4 3", "1 9", "2 1", "3 3", "50000 50000", "2  3", "x 3", "4", "", "0 -2", "5 5 7",
          "2147483648 1"]
 

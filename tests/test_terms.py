@@ -9,6 +9,7 @@ import pytest
 from batchlens.plans import terms as W
 from oracle import assert_same_rows
 
+# Made-up term lines for the test, including deliberately broken ones.
 LINES = ["a;3", "new york;5", "a;4", "b;5", "big;2147483647", "big;1", "A;1", "a ;2",
          "x;2147483648", "y; 7", "z;3.5", "noweight", ";9", "w;-4;extra", "v;+2", "u;"]
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from batchlens.plans import traffic as R
 from oracle import assert_same_rows
 
+# Made-up traffic lines for the test, including deliberately broken ones.
 LINES = [
     "1 u2 a b c d 1 2 100 200",
     "2 u10 a b c d 3 4 300 3000000000",

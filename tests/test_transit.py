@@ -11,6 +11,7 @@ from batchlens.plans import transit as T
 from batchlens.sources.tables import read_table
 from oracle import assert_same_rows
 
+# Made-up swipe lines for the test, including deliberately broken ones.
 LINES = [
     "id,route,terminal,card,day,hour,fare,class",
     "r1,线路10,t1,c1,20150802,2015080207,x,1",

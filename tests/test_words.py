@@ -12,6 +12,7 @@ from batchlens.plans import words as Wd
 from batchlens.sources.tables import read_table
 from oracle import assert_same_rows
 
+# Made-up dictionary and text for the test.
 LEX = Lexicon(frozenset({"研究", "研究生", "生命", "起源", "数据"}), frozenset(), 3)
 
 
