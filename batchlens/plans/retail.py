@@ -73,8 +73,8 @@ def with_warm_flag(df: DataFrame, purchases: DataFrame, item: str = "item_id") -
 
 def first_warm_per_category(catalog: DataFrame, purchases: DataFrame) -> DataFrame:
     """Per category, the lowest-seq catalog line whose item is warm: ``category, item_id, seq``."""
-    lines = catalog.where(F.col("category").isNotNull()).join(bought_items(purchases), "item_id", "left_semi")
-    return first_per_key(lines, "category", "seq").select("category", "item_id", "seq")
+    flagged = with_warm_flag(catalog.where(F.col("category").isNotNull()), purchases)
+    return first_per_key(flagged.where("warm"), "category", "seq").select("category", "item_id", "seq")
 
 
 def substitute_cold_items(tests: DataFrame, catalog: DataFrame, purchases: DataFrame) -> DataFrame:
