@@ -54,3 +54,9 @@ def split_valid(
 def write_rejects(rejects: DataFrame, path: str, mode: str = "error") -> None:
     """Store quarantined rows as Parquet for later inspection."""
     rejects.write.mode(mode).parquet(path)
+
+
+def write_parsed(parsed: Parsed, out: str, quarantine: str, mode: str = "error") -> None:
+    """Store the typed rows at ``out`` and the unreadable input, with reasons, at ``quarantine``."""
+    write_rejects(parsed.rejects, quarantine, mode)
+    parsed.rows.write.mode(mode).parquet(out)

@@ -38,7 +38,7 @@ from batchlens.operators.materialize import checkpointed
 from batchlens.operators.nearest import nearest_match
 from batchlens.operators.positions import with_position
 from batchlens.operators.relational import first_n_per_key, first_per_key, ordered_union
-from batchlens.operators.validation import Parsed, split_valid, write_rejects
+from batchlens.operators.validation import Parsed, split_valid, write_parsed
 from batchlens.sources.tables import read_table
 from batchlens.sources.text import write_delimited, write_item_lists
 
@@ -394,9 +394,7 @@ def purchases_validate(spark: SparkSession, root: str, on_error: str = "quaranti
 
 def write_purchases_validate(spark: SparkSession, root: str, out: str, quarantine: str, mode: str = "error") -> None:
     """Store the valid history as a Parquet table and the invalid rows, with reasons, apart."""
-    parsed = parse_purchases(read_table(spark, root, "purchases"))
-    write_rejects(parsed.rejects, quarantine, mode)
-    parsed.rows.write.mode(mode).parquet(out)
+    write_parsed(parse_purchases(read_table(spark, root, "purchases")), out, quarantine, mode)
 
 
 def distinct_buyers_per_item_approx(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from batchlens.functions.fields import as_int32, field, split_fields
 from batchlens.operators.positions import with_position
 from batchlens.operators.relational import first_per_key
-from batchlens.operators.validation import Parsed, split_valid, write_rejects
+from batchlens.operators.validation import Parsed, split_valid, write_parsed, write_rejects
 from batchlens.sources.tables import read_table
 from batchlens.sources.text import write_partitioned
 
@@ -79,6 +79,14 @@ def write_rectangle_sort_by_shape(spark: SparkSession, root: str, out: str, quar
     write_partitioned(parsed.rows, out, line, "shape", ["area", "seq"], mode=mode)
 
 
+def write_rectangle_classify(
+    spark: SparkSession, root: str, out: str, quarantine: str, on_error: str = "quarantine", mode: str = "error"
+) -> None:
+    """Store readable rectangle lines as a typed Parquet table; unreadable ones go to ``quarantine``
+    (``on_error="quarantine"``) or fail the job (``on_error="fail"``)."""
+    write_parsed(parse_rectangles(read_table(spark, root, "rect_lines"), on_error), out, quarantine, mode)
+
+
 # ---- reference SQL (DuckDB), used by the tests ----------------------------------------
 
 READABLE_RECTANGLES_SQL = """

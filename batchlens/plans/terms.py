@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from batchlens.functions.fields import as_int32, field, split_fields
 from batchlens.operators.positions import with_position
 from batchlens.operators.relational import top_k
-from batchlens.operators.validation import Parsed, split_valid, write_rejects
+from batchlens.operators.validation import Parsed, split_valid, write_parsed, write_rejects
 from batchlens.sources.tables import read_table
 from batchlens.sources.text import write_delimited
 
@@ -79,6 +79,14 @@ def term_top_k(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     return ranked.select("rank", "term", "total")
 
 
+def write_term_parse(
+    spark: SparkSession, root: str, out: str, quarantine: str, on_error: str = "quarantine", mode: str = "error"
+) -> None:
+    """Store readable term lines as a typed Parquet table; unreadable ones go to ``quarantine``
+    (``on_error="quarantine"``) or fail the job (``on_error="fail"``)."""
+    write_parsed(parse_terms(read_table(spark, root, "term_lines"), on_error), out, quarantine, mode)
+
+
 # ---- reference SQL (DuckDB), used by the tests ----------------------------------------
 
 READABLE_TERMS_SQL = """

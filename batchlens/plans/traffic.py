@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from batchlens.functions.fields import as_long, digits_1_to_18, field, reason_unless, split_fields
 from batchlens.operators.relational import sum_by_key, top_k
-from batchlens.operators.validation import Parsed, split_valid, write_rejects
+from batchlens.operators.validation import Parsed, split_valid, write_parsed, write_rejects
 from batchlens.sources.tables import read_table
 from batchlens.sources.text import write_delimited
 
@@ -141,6 +141,14 @@ def traffic_bytes_quantiles_approx(spark: SparkSession, root: str, accuracy: int
     return per.select("category", *[F.col("_q")[i].cast("long").alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
 
 
+def write_traffic_parse(
+    spark: SparkSession, root: str, out: str, quarantine: str, on_error: str = "quarantine", mode: str = "error"
+) -> None:
+    """Store readable traffic lines as a typed Parquet table; unreadable ones go to ``quarantine``
+    (``on_error="quarantine"``) or fail the job (``on_error="fail"``)."""
+    write_parsed(parse_traffic(read_table(spark, root, "traffic_lines"), on_error), out, quarantine, mode)
+
+
 # ---- reference SQL (DuckDB), used by the tests ----------------------------------------
 
 READABLE_TRAFFIC_SQL = """

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from batchlens.functions.fields import as_long, digits_1_to_18, field, reason_unless, split_fields
 from batchlens.operators.relational import count_by_key, filter_equals, filter_suffix, first_per_key
-from batchlens.operators.validation import Parsed, split_valid, write_rejects
+from batchlens.operators.validation import Parsed, split_valid, write_parsed, write_rejects
 from batchlens.sources.tables import read_table
 from batchlens.sources.text import write_delimited, write_lines
 
@@ -201,6 +201,14 @@ def transit_late_lines(spark: SparkSession, root: str, block_lines: int = 100_00
     return late_lines(swipes(spark, root), block_lines)
 
 
+def write_transit_parse(
+    spark: SparkSession, root: str, out: str, quarantine: str, on_error: str = "quarantine", mode: str = "error"
+) -> None:
+    """Store readable swipe lines as a typed Parquet table; unreadable ones go to ``quarantine``
+    (``on_error="quarantine"``) or fail the job (``on_error="fail"``)."""
+    write_parsed(parse_swipes(read_table(spark, root, "transit_lines"), on_error), out, quarantine, mode)
+
+
 # ---- reference SQL (DuckDB), used by the tests ----------------------------------------
 
 READABLE_SWIPES_SQL = """

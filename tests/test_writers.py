@@ -70,3 +70,23 @@ def test_strict_parsing_fails_on_the_odd_rows(spark, odd, parse, table):
     assert lenient.rejects.count() > 0
     with pytest.raises(Exception, match="unreadable"):
         parse(read_table(spark, odd, table), on_error="fail").rows.collect()
+
+
+@pytest.mark.parametrize(
+    "job,table",
+    [
+        (T.write_transit_parse, "transit_lines"),
+        (R.write_traffic_parse, "traffic_lines"),
+        (W.write_term_parse, "term_lines"),
+        (S.write_rectangle_classify, "rect_lines"),
+    ],
+    ids=["swipes", "traffic", "terms", "rectangles"],
+)
+def test_parse_jobs_store_rows_and_quarantine(spark, odd, out_dir, job, table):
+    job(spark, odd, f"{out_dir}/rows", f"{out_dir}/bad")
+    rows = spark.read.parquet(f"{out_dir}/rows").count()
+    bad = spark.read.parquet(f"{out_dir}/bad")
+    assert "reason" in bad.columns and bad.count() > 0
+    assert rows + bad.count() == read_table(spark, odd, table).count()
+    with pytest.raises(Exception, match="unreadable"):
+        job(spark, odd, f"{out_dir}/rows2", f"{out_dir}/bad2", on_error="fail")
