@@ -122,3 +122,23 @@ def test_hot_key_is_cut_before_the_shuffle(spark):
         limited.explain()
     plan = buffer.getvalue()
     assert plan.index("WindowGroupLimit") < plan.rindex("Partial") and "Exchange" in plan
+
+
+def test_positions_survive_files_read_in_many_splits(spark):
+    data = [(f"k{i % 7}", (i * 7919) % 10007, i) for i in range(20000)]
+    df = spark.createDataFrame(data, "k string, v long, seq long").repartition(3)
+    saved = {key: spark.conf.get(key, None) for key in ("parquet.block.size", "spark.sql.files.maxPartitionBytes")}
+    spark.conf.set("parquet.block.size", "8192")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        numbered = with_position(df, ["v", "seq"])
+        assert numbered.rdd.getNumPartitions() > 3
+        got = [(r.pos, r.seq) for r in numbered.orderBy("pos").collect()]
+    finally:
+        for key, value in saved.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+    want = sorted(range(len(data)), key=lambda i: (data[i][1], i))
+    assert got == [(p + 1, i) for p, i in enumerate(want)]
