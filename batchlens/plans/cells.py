@@ -100,13 +100,14 @@ def upsert_by_day(cells: DataFrame, state_root: str) -> str:
     ``<state_root>/batch=<day>``; the last one is returned.  Re-merging a batch
     changes nothing and an older batch never overwrites newer values, because
     the merge keeps the largest version per cell.  The puts are first staged
-    partitioned by day, so each batch reads only its own day.
+    partitioned by day, so each batch reads only its own day's files.
     """
     spark = cells.sparkSession
     staged_path = scratch_path(spark, "puts-by-day")
-    cells.select(*COLUMNS).withColumn("day", F.floor(F.col("version") / MS_PER_DAY)).write.partitionBy("day").parquet(
-        staged_path
-    )
+    by_day = cells.select(*COLUMNS).withColumn("day", F.floor(F.col("version") / MS_PER_DAY))
+    # Range-partitioning on (day, version) gives each task a few consecutive days, so it
+    # writes a few files instead of one per day, and still splits a busy day over tasks.
+    by_day.repartitionByRange("day", "version").write.partitionBy("day").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     days = [r.day for r in staged.select("day").distinct().orderBy("day").collect()]
     state: DataFrame | None = None
