@@ -27,7 +27,13 @@ def test_materialising_without_a_checkpoint_folder_is_refused(tmp_path):
         spark.stop()
         """
     )
-    done = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, capture_output=True, text=True, timeout=300)
+    # An empty configuration folder keeps installed Spark defaults out of the fresh session.
+    conf_dir = tmp_path / "conf"
+    conf_dir.mkdir()
+    env = dict(os.environ, SPARK_CONF_DIR=str(conf_dir))
+    done = subprocess.run(
+        [sys.executable, "-c", script], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=300
+    )
     assert done.returncode == 0, done.stderr[-2000:]
     assert "REFUSED spark.checkpoint.dir is not set" in done.stdout
     assert f"ROOT file:{tmp_path / 'shared'}/" in done.stdout
