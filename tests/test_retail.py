@@ -155,3 +155,14 @@ def test_member_order_follows_line_slot_position(spark):
         got = [(r.seq, r.slot, r.pos) for r in ordered]
         assert got == sorted(got)
         assert len({r.member_order for r in ordered}) == len(ordered)
+
+
+def test_recommendation_lists_have_no_repeats_and_dense_ranks(spark, sf):
+    ranked = RT.recommended_items_ranked(spark, sf).collect()
+    by_probe: dict[str, list] = {}
+    for r in ranked:
+        by_probe.setdefault(r.probe, []).append(r)
+    for rows in by_probe.values():
+        items = [r.item_id for r in rows]
+        assert len(items) == len(set(items))
+        assert sorted(r.rank for r in rows) == list(range(1, len(rows) + 1))
