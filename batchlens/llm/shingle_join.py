@@ -1,13 +1,13 @@
 """Jaccard self-join of texts on word n-grams, with parity sketches.
 
-A text is the set of its distinct shingle hashes.  Its parity sketch has P
-parts of 64 bits; every shingle flips one bit of one part, so two sketches
-differ in at most as many bits as the sets differ in shingles.  Sets with a
-Jaccard similarity of t or more and sizes up to h differ in at most
-D = (1 - t) / (1 + t) * 2h shingles.  With P = D + 1 parts, at least one part
-must therefore be equal: joining on single parts finds every such pair.  P
-depends on size, so the join runs in bands of sizes; a set near the upper end
-of its band also takes part in the next one.
+A text is the set of its distinct shingle hashes.  A parity sketch XORs them
+into bits: a shingle that only one of two sets holds changes one place, so two
+sketches differ in at most as many places as the sets differ in shingles.  Sets
+with a Jaccard similarity of t or more and sizes up to h differ in at most
+D = (1 - t) / (1 + t) * 2h shingles.  Cut into more than D parts, their
+sketches must agree in a whole part: joining on single parts finds every such
+pair.  D depends on size, so the join runs in bands of sizes; a set near the
+upper end of its band also takes part in the next one.
 
 The steps: equal sets become one; parts shared by several sets tie them to
 families; inside a family, sketches rule out most pairs and the shingle sets
@@ -34,6 +34,8 @@ from batchlens.sources.tables import read_table
 BAND_FACTOR = 1.5
 #: Shingles held by one block of a family; two blocks meet in one task.
 BLOCK_SHINGLES = 2_000_000
+#: Parts with fewer shingles than this say little and are left out where spare parts allow it.
+FEW_SHINGLES = 4
 #: 64-bit words of the sketch that rules out pairs inside a family.
 FILTER_WORDS = 32
 
@@ -52,23 +54,36 @@ def most_different(percent: int, total: int) -> int:
     return (100 - percent) * total // (100 + percent)
 
 
-def parity_words(hashes: np.ndarray, parts: int) -> np.ndarray:
-    """The parity sketch: bit b of word p tells whether an odd number of hashes falls there."""
-    spot = (hashes >> np.uint64(6)) % np.uint64(parts) * np.uint64(64) + (hashes & np.uint64(63))
-    odd = np.bincount(spot.astype(np.int64), minlength=parts * 64) & 1
+def parity_words(hashes: np.ndarray, words: int) -> np.ndarray:
+    """A sketch of 64 * words bits: each bit tells whether an odd number of hashes falls on it."""
+    spot = (hashes >> np.uint64(6)) % np.uint64(words) * np.uint64(64) + (hashes & np.uint64(63))
+    odd = np.bincount(spot.astype(np.int64), minlength=words * 64) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.uint64)
 
 
 def part_keys(hashes: np.ndarray, percent: int, edges: np.ndarray) -> np.ndarray:
-    """One join key for each part of the sketches of the bands that the set takes part in."""
+    """The join keys of a set, given as sorted hashes: its sketch's parts in each band that it takes part in.
+
+    Some spare further parts are cut, so that two similar sets agree in more parts than are spare, and up to
+    as many parts with the fewest shingles are left out.  Parts that agree hold equally many shingles, so
+    both sets leave out the same ones among those, and at least one is kept.
+    """
     n = len(hashes)
     band = int(np.searchsorted(edges, n, "right")) - 1
     keys = []
     for b in (band, band + 1):
         if b >= 0 and 100 * n >= percent * edges[b]:
-            parts = most_different(percent, 2 * (int(edges[b + 1]) - 1)) + 1
+            different = most_different(percent, 2 * (int(edges[b + 1]) - 1))
+            spare = different // 8 + 1
+            parts = different + 1 + spare
+            part = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+            ends = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
+            held = np.diff(ends)
+            run = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(mix(hashes))])
+            words = run[ends[1:]] ^ run[ends[:-1]]
+            keep = held >= min(int(np.partition(held, spare)[spare]), FEW_SHINGLES)
             place = np.arange(parts, dtype=np.uint64) + np.uint64(b << 40)
-            keys.append(mix(parity_words(hashes, parts) + mix(place)))
+            keys.append(mix(words + mix(place))[keep])
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
