@@ -3,13 +3,14 @@
 Each text becomes a short vector: how dense insults are, how many different
 ones there are, how often one stands near a second-person pronoun or is spelled
 in disguise, and the rates of capitals and punctuation.  The insult lexicon is
-a given list of words, extended by words that the labelled texts show to occur
-almost only in toxic ones.  Gradient-boosted trees score the vector, and an
+a given list of words, extended by word stems that the labelled texts show to
+occur almost only in toxic ones.  Gradient-boosted trees score the vector, and an
 isotonic regression fitted on other labelled texts turns that into a probability.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -27,8 +28,12 @@ from batchlens.sources.tables import read_table
 
 #: Labelled documents used for training, at most; those whose ids hash lowest.
 TRAINING_DOCUMENTS = 12_000
-#: A learned insult occurs in at least this share of the toxic training texts, and this share of its texts is toxic.
-LEARNED_SUPPORT, LEARNED_PRECISION = 0.1, 0.9
+#: A learned stem occurs in at least this share of the toxic training texts, and this share of its texts is toxic.
+LEARNED_SUPPORT, LEARNED_PRECISION = 0.01, 0.9
+#: Letters of a learned stem; insults are often inflected or compounded.
+STEM_LETTERS = (4, 5, 6)
+#: Texts that begin with the same characters count once, so copies of one text don't make its words insults.
+HEAD_CHARS = 40
 
 #: Insults that need no training data.
 INSULTS = (
@@ -54,22 +59,23 @@ FEATURES = (
 )
 
 
-def text_features(docs: DataFrame, lexicon: list[str], keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def text_features(docs: DataFrame, stems: list[str], keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The ``keep`` columns and ``features`` (in the order of FEATURES) for every row; null texts count as empty."""
-    insults, persons = frozenset(lexicon), frozenset(SECOND_PERSON)
+    insults, persons, begun = frozenset(INSULTS), frozenset(SECOND_PERSON), frozenset(stems)
+
+    def insult(word: str) -> str | None:
+        return word if word in insults else next((word[:n] for n in STEM_LETTERS if len(word) >= n and word[:n] in begun), None)
 
     def kinds(raw: bytes) -> tuple[int, bool, bool]:
         """Number of the insult or 0, whether it is disguised, whether the word is a second-person pronoun."""
         plain = raw.decode("utf-8", "replace")
         bare = plain.strip(".,;:!?\"'()[]*_-").lower()
-        if bare in insults:
-            return hash(bare) & 0x3FFFFFFF | 1, False, False
         if bare in persons:
             return 0, False, True
-        if not bare.isalpha():
-            shown = "".join(c for c in bare.translate(DISGUISE) if c.isalpha())
-            if shown in insults:
-                return hash(shown) & 0x3FFFFFFF | 1, True, False
+        if found := insult(bare):
+            return zlib.crc32(found.encode()) | 1, False, False
+        if not bare.isalpha() and (found := insult("".join(c for c in bare.translate(DISGUISE) if c.isalpha()))):
+            return zlib.crc32(found.encode()) | 1, True, False
         return 0, False, False
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,22 +122,34 @@ def text_features(docs: DataFrame, lexicon: list[str], keep: tuple[str, ...] = (
     return rows.mapInArrow(run, f"{schema}, features array<double>")
 
 
-def learned_insults(labelled: DataFrame) -> list[str]:
-    """Words of at least three letters that occur in many toxic texts and hardly in others."""
-    totals = labelled.agg(F.sum("toxic")).first()[0] or 0
+def _at_least(n: int):
+    return lambda word: F.length(word) >= n
+
+
+def _first(n: int):
+    return lambda word: F.substring(word, 1, n)
+
+
+def learned_stems(labelled: DataFrame) -> list[str]:
+    """First letters of words that occur in several toxic texts and hardly in others."""
+    words_of = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
+    begun = [F.transform(F.filter(words_of, _at_least(n)), _first(n)) for n in STEM_LETTERS]
+    stems = F.array_distinct(F.flatten(F.array(*begun)))
+    rows = labelled.select("toxic", F.xxhash64(F.substring("text", 1, HEAD_CHARS)).alias("head"), stems.alias("stems"))
+    total = rows.where("toxic = 1").select("head").distinct().count()
     found = (
-        labelled.select("toxic", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
-        .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("texts"))
-        .where((F.length("word") >= 3) & (F.col("toxic") >= max(3, LEARNED_SUPPORT * totals)) & (F.col("toxic") >= LEARNED_PRECISION * F.col("texts")))
+        rows.select("toxic", "head", F.explode("stems").alias("stem")).distinct()
+        .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("texts"))
+        .where((F.col("toxic") >= max(3, LEARNED_SUPPORT * total)) & (F.col("toxic") >= LEARNED_PRECISION * F.col("texts")))
     )
-    return sorted(r["word"] for r in found.collect())  # at most 1 / LEARNED_SUPPORT words for each word of a toxic text
+    return sorted(r["stem"] for r in found.collect())  # bounded by the training texts
 
 
 @dataclass
 class ToxicityModel:
     """A fitted scorer; without both labels in the training rows it returns their base rate."""
 
-    lexicon: list[str]
+    stems: list[str]
     base_rate: float
     trees: GBTClassificationModel | None = None
     calibration: IsotonicRegressionModel | None = None
@@ -140,7 +158,7 @@ class ToxicityModel:
         """``doc_id, score`` for every row of ``doc_id, text``; null texts are scored as empty ones."""
         if self.trees is None:
             return docs.select("doc_id", F.lit(self.base_rate).alias("score"))
-        raw = _raw_scores(self.trees, text_features(docs, self.lexicon))
+        raw = _raw_scores(self.trees, text_features(docs, self.stems))
         return self.calibration.transform(raw).select("doc_id", F.least(F.greatest("calibrated", F.lit(0.0)), F.lit(1.0)).alias("score"))
 
 
@@ -162,9 +180,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUME
     classes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     total = sum(classes.values())
     for_trees = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), 4) > 0
-    lexicon = sorted({*INSULTS, *learned_insults(sample.where(for_trees))})
-    base = ToxicityModel(lexicon, classes.get(1, 0) / max(total, 1))
-    vectors = checkpointed(text_features(sample, lexicon, ("doc_id", "toxic"))).withColumn("label", F.col("toxic").cast("double"))
+    stems = learned_stems(sample.where(for_trees))
+    base = ToxicityModel(stems, classes.get(1, 0) / max(total, 1))
+    vectors = checkpointed(text_features(sample, stems, ("doc_id", "toxic"))).withColumn("label", F.col("toxic").cast("double"))
     parts = vectors.groupBy("toxic", for_trees.alias("first")).count().count()
     if parts < 4:
         return base
@@ -172,7 +190,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUME
     trees = learner.fit(vectors.where(for_trees).withColumn("vector", array_to_vector("features"))).setFeaturesCol("features")
     raw = _raw_scores(trees, vectors.where(~for_trees))
     calibration = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="calibrated").fit(raw.select("raw", "label"))
-    return ToxicityModel(lexicon, base.base_rate, trees, calibration)
+    return ToxicityModel(stems, base.base_rate, trees, calibration)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
