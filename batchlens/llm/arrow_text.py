@@ -120,8 +120,11 @@ def shingle_sets(column: pa.Array, length: int) -> Iterator[np.ndarray]:
                 yield np.zeros(0, np.uint64)
 
 
-def groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """Rows that agree in keys, as one table each; the batches must be sorted by keys."""
+def groups(batches: Iterable[pa.RecordBatch], keys: list[str], most: int | None = None) -> Iterator[pa.Table]:
+    """Rows that agree in keys, as one table each; the batches must be sorted by keys.
+
+    A group that reaches ``most`` rows comes in several tables, of which all but the last have that many or more.
+    """
     held: list[pa.RecordBatch] = []
     last = None
     for batch in batches:
@@ -134,7 +137,7 @@ def groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Ta
         cuts = [0, *np.flatnonzero(change).tolist(), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
             key = tuple(c[a] for c in columns)
-            if held and key != last:
+            if held and (key != last or most and sum(h.num_rows for h in held) >= most):
                 yield pa.Table.from_batches(held)
                 held = []
             held.append(batch.slice(a, b - a))
