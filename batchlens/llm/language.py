@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from batchlens.llm.arrow_text import lowered, text_slices
 from batchlens.sources.tables import read_table
@@ -135,8 +136,8 @@ def train_trees(labelled: DataFrame, per_language: int = TRAINING_DOCUMENTS) ->
     return build_trees(counts)
 
 
-def identify_languages(docs: DataFrame, trees: ContextTrees) -> DataFrame:
-    """``doc_id, lang_pred, score, bits_per_byte`` for every row of ``doc_id, text``.
+def identify_languages(docs: DataFrame, trees: ContextTrees, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The ``keep`` columns and ``lang_pred, score, bits_per_byte`` for every row with a ``text``.
 
     score is the winner's share if every language is as likely at first (0 to 1).  Null texts, texts
     without any letter, and all texts if no language was learned, get ``und`` and score 0.  Ties go to
@@ -163,13 +164,14 @@ def identify_languages(docs: DataFrame, trees: ContextTrees) -> DataFrame:
                 best.extend(names[np.where(here, winner, -1)])
                 rate.append(least / np.maximum(np.diff(offsets), 1))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(best, pa.string()), pa.array(np.concatenate(share)), pa.array(np.concatenate(rate))],
-                ["doc_id", "lang_pred", "score", "bits_per_byte"],
+                [*(batch.column(k) for k in keep), pa.array(best, pa.string()), pa.array(np.concatenate(share)), pa.array(np.concatenate(rate))],
+                [*keep, "lang_pred", "score", "bits_per_byte"],
             )
 
     text = F.col("text").cast("string")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.coalesce(text.rlike("\\p{L}"), F.lit(False)).alias("letters"))
-    return texts.mapInArrow(run, "doc_id long, lang_pred string, score double, bits_per_byte double")
+    texts = docs.select(*keep, text.alias("text"), F.coalesce(text.rlike("\\p{L}"), F.lit(False)).alias("letters"))
+    found = [StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("bits_per_byte", DoubleType())]
+    return texts.mapInArrow(run, StructType([*(f for f in texts.schema if f.name in keep), *found]))
 
 
 def held_out(parts: int, part: int) -> F.Column:

@@ -21,6 +21,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from batchlens.llm.arrow_text import encode_runs, text_slices, words
 from batchlens.operators.materialize import checkpointed
@@ -118,8 +119,7 @@ def text_features(docs: DataFrame, stems: list[str], keep: tuple[str, ...] = ("d
             yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in keep), pa.ListArray.from_arrays(ends, values.ravel())], [*keep, "features"])
 
     rows = docs.select(*keep, F.col("text").cast("string").alias("text"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name in keep)
-    return rows.mapInArrow(run, f"{schema}, features array<double>")
+    return rows.mapInArrow(run, StructType([*(f for f in rows.schema if f.name in keep), StructField("features", ArrayType(DoubleType()))]))
 
 
 def _at_least(n: int):
@@ -154,12 +154,12 @@ class ToxicityModel:
     trees: GBTClassificationModel | None = None
     calibration: IsotonicRegressionModel | None = None
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id, score`` for every row of ``doc_id, text``; null texts are scored as empty ones."""
+    def score(self, docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+        """The ``keep`` columns and ``score`` for every row with a ``text``; null texts are scored as empty ones."""
         if self.trees is None:
-            return docs.select("doc_id", F.lit(self.base_rate).alias("score"))
-        raw = _raw_scores(self.trees, text_features(docs, self.stems))
-        return self.calibration.transform(raw).select("doc_id", F.least(F.greatest("calibrated", F.lit(0.0)), F.lit(1.0)).alias("score"))
+            return docs.select(*keep, F.lit(self.base_rate).alias("score"))
+        raw = _raw_scores(self.trees, text_features(docs, self.stems, keep))
+        return self.calibration.transform(raw).select(*keep, F.least(F.greatest("calibrated", F.lit(0.0)), F.lit(1.0)).alias("score"))
 
 
 def _raw_scores(trees: GBTClassificationModel, features: DataFrame) -> DataFrame:
