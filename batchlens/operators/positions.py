@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 from batchlens.session import scratch_path
 
 ColumnLike = Column | str
-# Offsets are broadcast while there are at most this many splits (rows of a few dozen bytes).
-MAX_BROADCAST_SPLITS = 1_000_000
 
 
 def _cols(cols: Sequence[ColumnLike] | ColumnLike) -> list[Column]:
@@ -32,13 +30,14 @@ def _cols(cols: Sequence[ColumnLike] | ColumnLike) -> list[Column]:
 
 
 def storage_order(file_path: Column, block_start: Column) -> Column:
-    """Sort key of a split: Spark part number first (numerically), then path, then offset.
+    """Sort key of a split: folder, then part number (numerically), file name and offset.
 
-    Files not named ``part-N...`` all have a NULL part number and order by path.
+    Files not named ``part-N...`` have a NULL part number and order by name.
     """
-    part = F.regexp_extract(file_path, r"part-([0-9]+)", 1)
+    folder = F.regexp_extract(file_path, r"^(.*/)?[^/]*$", 1)
+    part = F.regexp_extract(file_path, r"(?:^|/)part-([0-9]+)[^/]*$", 1)
     number = F.when(part != "", part.cast("long"))
-    return F.struct(number.alias("part"), file_path.alias("file"), block_start.alias("block"))
+    return F.struct(folder.alias("folder"), number.alias("part"), file_path.alias("file"), block_start.alias("block"))
 
 
 def number_by_storage(df: DataFrame, split: str, row: str, name: str = "pos") -> DataFrame:
@@ -47,8 +46,6 @@ def number_by_storage(df: DataFrame, split: str, row: str, name: str = "pos") ->
     sizes = df.groupBy(split).agg(F.count(F.lit(1)).alias("_size"), F.min(row).alias("_first"))
     before = Window.orderBy(split).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(split, "_first", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    if sizes.count() <= MAX_BROADCAST_SPLITS:
-        offsets = F.broadcast(offsets)
     numbered = df.join(offsets, split).withColumn(name, F.col("_offset") + (F.col(row) - F.col("_first")) + F.lit(1))
     return numbered.drop("_first", "_offset")
 

@@ -86,11 +86,6 @@ def top_k(
     return limited.withColumn(rank, F.row_number().over(window).cast(rank_type))
 
 
-def sort_by_key(df: DataFrame, keys: Sequence[ColumnLike] | ColumnLike) -> DataFrame:
-    """Rows in ascending key order: numbers numerically, text by code point (a parallel range sort)."""
-    return df.orderBy(*_cols(keys))
-
-
 def ordered_union(
     df: DataFrame,
     keys: Sequence[str],

@@ -99,8 +99,8 @@ def substitute_cold_items(tests: DataFrame, catalog: DataFrame, purchases: DataF
 
 def first_buyers(probes: DataFrame, purchases: DataFrame, max_buyers: int = MAX_BUYERS) -> DataFrame:
     """Each probe's first ``max_buyers`` valid-day purchases: ``probe, n, seq, user_id, mmdd``."""
-    hits = valid_day_purchases(purchases).join(probes.select(F.col("probe").alias("item_id")).distinct(), "item_id")
-    kept = first_n_per_key(hits.withColumnRenamed("item_id", "probe"), "probe", "seq", max_buyers, position="n")
+    first = first_n_per_key(valid_day_purchases(purchases), "item_id", "seq", max_buyers, position="n")
+    kept = first.withColumnRenamed("item_id", "probe").join(probes.select("probe").distinct(), "probe")
     return kept.select("probe", F.col("n").cast("int").alias("n"), "seq", "user_id", "mmdd")
 
 
@@ -122,8 +122,8 @@ def companions(probes: DataFrame, purchases: DataFrame, max_buyers: int = MAX_BU
     """
     buyers = checkpointed(first_buyers(probes, purchases, max_buyers))
     pairs = buyers.select("probe", "user_id").distinct().join(anchors_of(buyers), "probe")
-    history = valid_day_purchases(purchases).join(pairs.select("user_id").distinct(), "user_id", "left_semi")
-    per_day = first_per_key(history, ["user_id", "mmdd"], "seq").select(
+    first_of_day = first_per_key(valid_day_purchases(purchases), ["user_id", "mmdd"], "seq")
+    per_day = first_of_day.join(pairs.select("user_id").distinct(), "user_id", "left_semi").select(
         "user_id", "mmdd", F.col("seq").alias("companion_seq"), F.col("item_id").alias("companion")
     )
     best = nearest_match(pairs.select("probe", "user_id", "anchor"), per_day, ["user_id"], "anchor", "mmdd", ["companion_seq"])
@@ -151,28 +151,14 @@ def parse_outfits(lines: DataFrame) -> DataFrame:
 def ordered_members(members: DataFrame) -> DataFrame:
     """Members with ``member_order``, a single number that sorts like (line seq, slot, pos).
 
-    When the largest seq, slot and position fit together in 62 bits (checked
-    with one small aggregate) the three are packed into one long, which keeps
-    their order exactly; otherwise the members are numbered 1.. in that order
-    and stored.  Either way, first occurrences become a hash ``min``.
+    Slot and position are 31-bit numbers, so the three fit side by side into a
+    38-digit decimal, and first occurrences become a hash ``min``.
     """
     if "member_order" in members.columns:
         return members
-    bounds = members.agg(
-        F.min("seq").alias("lo"), F.max("seq").alias("seq"), F.max("slot").alias("slot"), F.max("pos").alias("pos")
-    ).first()
-    if bounds.lo is None:
-        return members.withColumn("member_order", F.lit(0).cast("long"))
-    slot_bits = max(int(bounds.slot).bit_length(), 1)
-    pos_bits = max(int(bounds.pos).bit_length(), 1)
-    if bounds.lo >= 0 and int(bounds.seq).bit_length() + slot_bits + pos_bits <= 62:
-        packed = (
-            F.shiftleft(F.col("seq"), slot_bits + pos_bits)
-            + F.shiftleft(F.col("slot").cast("long"), pos_bits)
-            + F.col("pos").cast("long")
-        )
-        return members.withColumn("member_order", packed)
-    return with_position(members, ["seq", "slot", "pos"], "member_order")
+    within = F.shiftleft(F.col("slot").cast("long"), 31) + F.col("pos")
+    line = F.col("seq").cast("decimal(19,0)") * F.lit(2**62).cast("decimal(19,0)")
+    return members.withColumn("member_order", (line + within).cast("decimal(38,0)"))
 
 
 def companion_line_members(companion_rows: DataFrame, members: DataFrame) -> DataFrame:
@@ -272,7 +258,8 @@ def cold_item_report(spark: SparkSession, root: str) -> DataFrame:
 def item_buyers(spark: SparkSession, root: str) -> DataFrame:
     """Every purchase of every distinct test item: ``probe, user_id, day, seq``."""
     tests, purchases = _tables(spark, root, "test_items", "purchases")
-    hits = purchases.join(_probes(tests), F.col("item_id") == F.col("probe"))
+    probes = checkpointed(_probes(tests))  # a stored side keeps the join plain, so that a hot item's rows can be split
+    hits = purchases.join(probes, F.col("item_id") == F.col("probe"))
     return hits.select("probe", "user_id", "day", "seq")
 
 

@@ -106,10 +106,10 @@ def traffic_category_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dated(rows: DataFrame) -> DataFrame:
-    """Records with a readable f0, with ``day`` = its UTC calendar date."""
-    day_number = F.floor(F.col("epoch_ms") / F.lit(MS_PER_DAY))
-    kept = rows.where(day_number.isNotNull() & (day_number <= MAX_EPOCH_DAY))
-    return kept.withColumn("day", F.date_from_unix_date(day_number.cast("int")))
+    """Records with a readable f0, with ``day`` = its UTC calendar date; NULL if no date reaches that far."""
+    day_number = F.expr(f"epoch_ms div {MS_PER_DAY}")
+    day = F.when(day_number <= MAX_EPOCH_DAY, F.date_from_unix_date(F.least(day_number, F.lit(MAX_EPOCH_DAY)).cast("int")))
+    return rows.where("epoch_ms is not null").withColumn("day", day)
 
 
 def traffic_daily_subscriber_totals(spark: SparkSession, root: str) -> DataFrame:
