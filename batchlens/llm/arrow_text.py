@@ -33,14 +33,14 @@ def plain_text(column: pa.Array) -> pa.Array:
     return pa.concat_arrays([column]) if column.offset else column
 
 
-def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """``first row, bytes, offsets`` of consecutive slices of about SLICE_BYTES each."""
+def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``first row, bytes, offsets`` of consecutive slices of about ``size`` bytes each."""
     column = plain_text(column)
     ends = np.frombuffer(column.buffers()[1], np.int64, len(column) + 1) if len(column) else np.zeros(1, np.int64)
     data = np.frombuffer(column.buffers()[2], np.uint8) if ends[-1] else np.zeros(0, np.uint8)
     row = 0
     while row < len(column):
-        stop = max(row + 1, int(np.searchsorted(ends, ends[row] + SLICE_BYTES, "right")) - 1)
+        stop = max(row + 1, int(np.searchsorted(ends, ends[row] + size, "right")) - 1)
         yield row, data[ends[row] : ends[stop]], ends[row : stop + 1] - ends[row]
         row = stop
 

@@ -25,6 +25,8 @@ from batchlens.sources.tables import read_table
 
 #: Bytes of context plus the byte that follows.
 DEPTH = 4
+#: Text scored at once; every byte takes part in several tables.
+SCORED_BYTES = 1 << 19
 #: Training documents for each language; their whole texts are used.
 TRAINING_DOCUMENTS = 400
 UNDETERMINED = "und"
@@ -151,7 +153,7 @@ def identify_languages(docs: DataFrame, trees: ContextTrees, keep: tuple[str, ..
         for batch in batches:
             best, share, rate = [], [np.zeros(0)], [np.zeros(0)]
             letters = batch.column("letters").to_numpy(zero_copy_only=False)
-            for row, data, offsets in text_slices(batch.column("text")):
+            for row, data, offsets in text_slices(batch.column("text"), SCORED_BYTES):
                 here = letters[row : row + len(offsets) - 1] & bool(model.languages)
                 if model.languages:
                     bits = model.code_lengths(lowered(data), offsets)

@@ -82,7 +82,7 @@ def text_features(docs: DataFrame, stems: list[str], keep: tuple[str, ...] = ("d
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = [np.zeros((0, len(FEATURES)))]
-            for _, data, offsets in text_slices(batch.column("text")):
+            for _, data, offsets in text_slices(batch.column("text"), 1 << 20):
                 starts, stops, first = words(data, offsets)
                 codes, distinct = encode_runs(data, starts, stops)
                 known = np.array([kinds(w) for w in distinct.to_pylist()] or np.zeros((0, 3)), np.int64).reshape(-1, 3)[codes]
