@@ -39,8 +39,8 @@ def token_pieces(docs: DataFrame, definition: str, longest: int, end_id: int, wi
         for batch in batches:
             row = 0
             for codes, first, ids in codec.slices(batch.column("text")):
-                sizes = np.array([len(x) for x in ids], np.int64)
-                flat = np.concatenate([np.zeros(0, np.uint32), *ids])
+                sizes = np.array([len(x) // 4 for x in ids], np.int64)
+                flat = np.frombuffer(b"".join(ids), "<u4")
                 begin = np.cumsum(sizes) - sizes
                 took = sizes[codes]
                 ends = np.append(0, np.cumsum(took))

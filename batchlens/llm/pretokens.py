@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,7 @@ import pyarrow as pa
 from batchlens.llm.arrow_text import encode_runs, text_slices, worker_cache
 
 #: Encoded pre-tokens that a worker remembers; when full, it starts again.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 
 LETTER, NUMBER, OTHER, SPACE, UNKNOWN = range(5)
 
@@ -41,7 +42,7 @@ class PretokenCodec:
         special = [t["content"].encode() for t in parts.get("added_tokens", [])]
         self.special = re.compile(b"|".join(map(re.escape, sorted(special, key=len, reverse=True)))) if special else None
         self.kinds = np.full(0x110000, UNKNOWN, np.uint8)
-        self.ids: dict[bytes, np.ndarray] = {}
+        self.ids: dict[bytes, bytes] = {}
 
     def _learn(self, points: np.ndarray) -> None:
         """A character that stays with a preceding a, 1 or ! is of that one's kind."""
@@ -110,8 +111,8 @@ class PretokenCodec:
         starts = np.flatnonzero(begins)
         return starts, np.searchsorted(starts, offsets)
 
-    def encode(self, distinct: pa.Array) -> list[np.ndarray]:
-        """The token ids of each distinct pre-token."""
+    def encode(self, distinct: pa.Array) -> list[bytes]:
+        """The token ids of each distinct pre-token, as little-endian unsigned 32-bit numbers."""
         values = distinct.to_pylist()
         known = self.ids
         new = [v for v in values if v not in known]
@@ -119,13 +120,13 @@ class PretokenCodec:
             known.clear()
             new = values
         for v, e in zip(new, self.tokenizer.encode_batch_fast([v.decode() for v in new], add_special_tokens=False)):
-            known[v] = np.array(e.ids, np.uint32)
+            known[v] = struct.pack(f"<{len(e.ids)}I", *e.ids)
         return [known[v] for v in values]
 
-    def slices(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
+    def slices(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
         """For consecutive slices of rows: ``codes, first, ids``.
 
-        Row i has the pre-tokens codes[first[i]:first[i + 1]]; ids[c] are the token ids of pre-token c.
+        Row i has the pre-tokens codes[first[i]:first[i + 1]]; ids[c] are the token ids of pre-token c, four bytes each.
         """
         for _, data, offsets in text_slices(column):
             starts, first = self.split(data, offsets)

@@ -42,7 +42,7 @@ def token_counts(docs: DataFrame, definition: str) -> DataFrame:
             n_bytes = np.diff(np.frombuffer(plain_text(batch.column("text")).buffers()[1], np.int64, batch.num_rows + 1)) if batch.num_rows else []
             totals = [np.zeros(0, np.int64)]
             for codes, first, ids in codec.slices(batch.column("text")):
-                pieces = np.array([len(x) for x in ids], np.int64)
+                pieces = np.array([len(x) // 4 for x in ids], np.int64)
                 row = np.repeat(np.arange(len(first) - 1), np.diff(first))
                 pair, frequency = np.unique(row * max(1, len(pieces)) + codes, return_counts=True)
                 sums = np.bincount(pair // max(1, len(pieces)), frequency * pieces[pair % max(1, len(pieces))], len(first) - 1)

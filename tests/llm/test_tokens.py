@@ -28,7 +28,7 @@ def test_codec_equals_tokenizer_on_random_texts(definition):
     texts = [None, "", "'s", "''s", " 's", "<|endoftext|>", *("".join(rng.choices(SIGNS, k=rng.randint(0, 12))) for _ in range(5000))]
     codec, got = PretokenCodec(definition), []
     for codes, first, ids in codec.slices(pa.array(texts)):
-        got += [[int(x) for c in codes[a:b] for x in ids[c]] for a, b in zip(first, first[1:])]
+        got += [[int(x) for c in codes[a:b] for x in np.frombuffer(ids[c], "<u4")] for a, b in zip(first, first[1:])]
     assert got == [e.ids for e in codec.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
