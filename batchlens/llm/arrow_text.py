@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text handled at once, in bytes.  It bounds memory; a longer text forms a slice of its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def worker_cache() -> dict:
@@ -43,6 +43,7 @@ def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int
         stop = max(row + 1, int(np.searchsorted(ends, ends[row] + size, "right")) - 1)
         yield row, data[ends[row] : ends[stop]], ends[row : stop + 1] - ends[row]
         row = stop
+    pa.default_memory_pool().release_unused()
 
 
 def encode_runs(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, pa.Array]:

@@ -171,7 +171,7 @@ def identify_languages(docs: DataFrame, trees: ContextTrees, keep: tuple[str, ..
             )
 
     text = F.col("text").cast("string")
-    texts = docs.select(*keep, text.alias("text"), F.coalesce(text.rlike("\\p{L}"), F.lit(False)).alias("letters"))
+    texts = docs.select(*(c for c in keep if c != "text"), text.alias("text"), F.coalesce(text.rlike("\\p{L}"), F.lit(False)).alias("letters"))
     found = [StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("bits_per_byte", DoubleType())]
     return texts.mapInArrow(run, StructType([*(f for f in texts.schema if f.name in keep), *found]))
 

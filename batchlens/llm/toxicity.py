@@ -118,7 +118,7 @@ def text_features(docs: DataFrame, stems: list[str], keep: tuple[str, ...] = ("d
             ends = np.arange(0, values.size + 1, len(FEATURES), dtype=np.int32)
             yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in keep), pa.ListArray.from_arrays(ends, values.ravel())], [*keep, "features"])
 
-    rows = docs.select(*keep, F.col("text").cast("string").alias("text"))
+    rows = docs.withColumn("text", F.col("text").cast("string")).select(*dict.fromkeys([*keep, "text"]))
     return rows.mapInArrow(run, StructType([*(f for f in rows.schema if f.name in keep), StructField("features", ArrayType(DoubleType()))]))
 
 

@@ -21,21 +21,26 @@ from batchlens.session import scratch_path
 from batchlens.sources.tables import read_table
 
 
-def _with_row(docs: DataFrame) -> DataFrame:
-    """The columns that operators read, beside the whole row as one column, whatever else it holds."""
-    return docs.select("doc_id", "text", "source", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+def _with_rest(docs: DataFrame) -> DataFrame:
+    """The columns that operators read, beside all columns but the text as one column, whatever their names."""
+    return docs.select("doc_id", "text", "source", F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("rest"))
+
+
+def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of docs again, from ``text`` and ``rest``."""
+    return rows.select(*(F.col("text") if c == "text" else F.col("rest")[c].alias(c) for c in docs.columns))
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not, by a model learned from the labelled ones."""
     model = fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return model.score(_with_row(docs), ("row",)).where("score < 0.5").select("row.*")
+    return _restored(model.score(_with_rest(docs), ("rest", "text")).where("score < 0.5"), docs)
 
 
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be told: null texts and those without letters."""
-    found = identify_languages(_with_row(docs), train_trees(docs), ("row",))
-    return found.where(F.col("lang_pred") != UNDETERMINED).select("row.*")
+    found = identify_languages(_with_rest(docs), train_trees(docs), ("rest", "text"))
+    return _restored(found.where(F.col("lang_pred") != UNDETERMINED), docs)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,9 +51,9 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source has its share; a document counts if half of it is taken."""
-    taken = mix_sources(_with_row(docs), keep=("row",)).where("size > 0")
+    taken = mix_sources(_with_rest(docs), keep=("rest", "text")).where("size > 0")
     times = F.round(F.col("taken") / F.col("size")).cast("int")
-    return taken.select(F.explode(F.array_repeat("row", times)).alias("row")).select("row.*")
+    return _restored(taken.withColumn("nth", F.explode(F.array_repeat(F.lit(1), times))), docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
