@@ -15,11 +15,11 @@ import argparse
 import inspect
 from collections.abc import Callable
 
-from batchlens.plans import cells, files, outfit_model, retail, shapes, terms, traffic, transit, words
+from batchlens.plans import baskets, cells, files, outfit_model, retail, shapes, terms, traffic, transit, words
 from batchlens.session import build_session
 from batchlens.streaming import jobs as stream_jobs
 
-MODULES = [transit, traffic, terms, words, shapes, retail, outfit_model, cells, files, stream_jobs]
+MODULES = [transit, traffic, terms, words, shapes, retail, baskets, outfit_model, cells, files, stream_jobs]
 
 
 def available_jobs() -> dict[str, Callable]:

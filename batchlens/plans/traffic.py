@@ -12,7 +12,7 @@ its shuffle, so such a subscriber shrinks to one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchlens.functions.fields import as_long, digits_1_to_18, field, reason_unless, split_fields
@@ -28,6 +28,8 @@ READABLE_RECORD = r"(?s)^(?:[^ ]* ){6}[0-9]{1,18} [0-9]{1,18} [0-9]{1,18} [0-9]{
 MS_PER_DAY = 86_400_000
 # Largest epoch day a DATE can hold as a 32-bit day number.
 MAX_EPOCH_DAY = 2_147_483_647
+# Idle time after which a subscriber's next record starts a new session.
+SESSION_GAP_MS = 1_800_000
 
 
 def parse_traffic(lines: DataFrame, on_error: str = "quarantine") -> Parsed:
@@ -130,6 +132,31 @@ def traffic_status_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def sessions(rows: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Sessions of each subscriber: records with a readable f0, none more than ``gap_ms`` after the one before.
+
+    Records of one time slot as long as the gap always share a session, so each slot is summed up
+    before its subscriber's slots are put in order: even the busiest subscriber has few of them.
+    """
+    slots = rows.where("epoch_ms is not null").groupBy("subscriber", F.expr(f"epoch_ms div {gap_ms}").alias("slot")).agg(
+        F.min("epoch_ms").alias("start_ms"),
+        F.max("epoch_ms").alias("end_ms"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.col("up_bytes") + F.col("down_bytes")).alias("bytes"),
+    )
+    in_order = Window.partitionBy("subscriber").orderBy("slot")
+    idle = slots.withColumn("idle", F.col("start_ms") - F.lag("end_ms").over(in_order))
+    numbered = idle.withColumn("session", F.count_if(F.col("idle") > gap_ms).over(in_order))
+    return numbered.groupBy("subscriber", "session").agg(
+        F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"), F.sum("lines").alias("lines"), F.sum("bytes").alias("bytes")
+    ).drop("session")
+
+
+def traffic_sessions(spark: SparkSession, root: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Start, end, lines and bytes of every subscriber's sessions, separated by idle time."""
+    return sessions(records(spark, root), gap_ms)
+
+
 def traffic_bytes_quantiles_approx(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
     """Median, 90th and 99th percentile of bytes down per record, per category.
 
@@ -200,3 +227,16 @@ SELECT CAST(DATE '1970-01-01' + CAST(floor(CAST(ms_text AS BIGINT) / 86400000) A
 FROM records WHERE regexp_full_match(ms_text, '[0-9]{1,18}')
 GROUP BY 1, 2
 """
+
+SESSIONS_SQL = READABLE_TRAFFIC_SQL + """
+, timed AS (
+  SELECT subscriber, CAST(ms_text AS BIGINT) AS ms, up_bytes + down_bytes AS bytes
+  FROM records WHERE regexp_full_match(ms_text, '[0-9]{1,18}')
+), marked AS (
+  SELECT *, CAST(ms - lag(ms) OVER (PARTITION BY subscriber ORDER BY ms) > 1800000 AS INTEGER) AS begins FROM timed
+), numbered AS (
+  SELECT *, coalesce(sum(begins) OVER (PARTITION BY subscriber ORDER BY ms), 0) AS session FROM marked
+)
+SELECT subscriber, min(ms) AS start_ms, max(ms) AS end_ms, count(*) AS lines, sum(bytes)::BIGINT AS bytes
+FROM numbered GROUP BY subscriber, session
+"""

@@ -1,10 +1,12 @@
 """The incremental jobs: per-class daily swipes, subscriber traffic, word counts,
 purchases per item and day, and newest cell values.
 
-Each ``*_delta`` function is the per-batch work; each query function streams
-its table under a fresh folder below the checkpoint root, processes what is
-available and returns the current result, which equals the batch job over the
-whole table.
+Each ``*_delta`` function is the per-batch work; each query function processes
+the rows that have arrived in its table and returns the current result, which
+equals the batch job over the whole table.  ``state`` names the folder that
+holds the job's results and its progress: a later call with the same folder
+goes on where the last one stopped, also after a failure.  Without it, the job
+starts anew in a fresh folder below the checkpoint root.
 """
 
 from __future__ import annotations
@@ -53,41 +55,41 @@ def newest_cells_delta(batch: DataFrame) -> tuple[DataFrame, None]:
     return latest_cells(batch.select(*COLUMNS)), None
 
 
-def _run(spark: SparkSession, root: str, table: str, name: str, delta: Delta, max_files: int | None) -> str:
-    base = scratch_path(spark, name)
+def _run(spark: SparkSession, root: str, table: str, name: str, delta: Delta, max_files: int | None, state: str | None) -> str:
+    base = state or scratch_path(spark, name)
     source = stream_table(spark, root, table, max_files_per_trigger=max_files)
     run_to_end(source, delta, f"{base}/result", f"{base}/checkpoint", f"{base}/quarantine")
     return f"{base}/result"
 
 
-def transit_class_day_count_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+def transit_class_day_count_stream(spark: SparkSession, root: str, max_files: int | None = None, state: str | None = None) -> DataFrame:
     """Per-class daily swipe counts kept current as swipe lines arrive."""
-    sink = _run(spark, root, "transit_lines", "swipe-counts", swipe_counts_delta, max_files)
+    sink = _run(spark, root, "transit_lines", "swipe-counts", swipe_counts_delta, max_files, state)
     return summed(spark, sink, ["class_tag", "day_key"], ["n"])
 
 
-def traffic_totals_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+def traffic_totals_stream(spark: SparkSession, root: str, max_files: int | None = None, state: str | None = None) -> DataFrame:
     """Per-subscriber traffic totals kept current as traffic lines arrive."""
-    sink = _run(spark, root, "traffic_lines", "traffic-totals", traffic_totals_delta, max_files)
+    sink = _run(spark, root, "traffic_lines", "traffic-totals", traffic_totals_delta, max_files, state)
     return summed(spark, sink, ["subscriber"], COUNTERS)
 
 
-def word_count_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+def word_count_stream(spark: SparkSession, root: str, max_files: int | None = None, state: str | None = None) -> DataFrame:
     """Word counts kept current as prose lines arrive; the lexicon is fixed."""
     delta = word_counts_delta(spark, read_table(spark, root, "lexicon"))
-    sink = _run(spark, root, "prose_lines", "word-counts", delta, max_files)
+    sink = _run(spark, root, "prose_lines", "word-counts", delta, max_files, state)
     return summed(spark, sink, ["word"], ["n"])
 
 
-def purchase_item_day_counts_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+def purchase_item_day_counts_stream(spark: SparkSession, root: str, max_files: int | None = None, state: str | None = None) -> DataFrame:
     """Purchases per item and day (as written) kept current as purchases arrive."""
-    sink = _run(spark, root, "purchases", "purchase-counts", purchase_counts_delta, max_files)
+    sink = _run(spark, root, "purchases", "purchase-counts", purchase_counts_delta, max_files, state)
     return summed(spark, sink, ["item_id", "day"], ["n"])
 
 
-def cell_latest_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+def cell_latest_stream(spark: SparkSession, root: str, max_files: int | None = None, state: str | None = None) -> DataFrame:
     """Newest value of every cell kept current as puts arrive."""
-    sink = _run(spark, root, "cell_puts", "cell-latest", newest_cells_delta, max_files)
+    sink = _run(spark, root, "cell_puts", "cell-latest", newest_cells_delta, max_files, state)
     return newest(spark, sink, CELL, "version").select(*COLUMNS)
 
 

@@ -78,3 +78,12 @@ def test_replayed_batch_counts_once(spark, odd, out_dir):
     write(lines, 0)
     write(lines, 0)
     assert_same_rows(I.summed(spark, sink, ["class_tag", "day_key"], ["n"]), odd, T.ALL_CLASS_DAY_COUNT_SQL)
+
+
+def test_job_called_again_goes_on_where_it_stopped(spark, odd, out_dir, arriving):
+    folder, pieces = arriving
+    for i, piece in enumerate(pieces):
+        pq.write_table(piece, f"{folder}/part-{i}.parquet")
+        got = J.transit_class_day_count_stream(spark, f"{out_dir}/in", state=f"{out_dir}/state")
+    assert_same_rows(got, odd, T.ALL_CLASS_DAY_COUNT_SQL)
+    assert spark.read.parquet(f"{out_dir}/state/result").select("batch_id").distinct().count() == 3

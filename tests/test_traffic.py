@@ -42,6 +42,7 @@ QUERIES = [
     (R.traffic_category_totals, R.CATEGORY_TOTALS_SQL),
     (R.traffic_daily_subscriber_totals, R.DAILY_SUBSCRIBER_TOTALS_SQL),
     (R.traffic_status_counts, R.STATUS_COUNTS_SQL),
+    (R.traffic_sessions, R.SESSIONS_SQL),
 ]
 
 
@@ -90,3 +91,11 @@ def test_daily_totals_add_up_to_subscriber_totals(spark, sf):
         F.sum("up_bytes").alias("u")
     )
     assert sorted(daily.collect()) == sorted(readable.collect())
+
+
+def test_session_ends_only_after_more_than_the_gap(spark):
+    # Made-up records: a pause of exactly the gap, one a millisecond longer, and a late line that joins two sessions.
+    rows = [("a", 5), ("a", 105), ("a", 206), ("b", 0), ("b", 150), ("b", 75), ("c", None)]
+    records = spark.createDataFrame(rows, "subscriber string, epoch_ms long").selectExpr("*", "1L as up_bytes", "2L as down_bytes")
+    got = sorted(tuple(r) for r in R.sessions(records, 100).collect())
+    assert got == [("a", 5, 105, 2, 6), ("a", 206, 206, 1, 3), ("b", 0, 150, 3, 9)]
