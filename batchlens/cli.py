@@ -1,6 +1,7 @@
-"""Command line: list the jobs, or run one over a folder of tables.
+"""Command line: list the jobs, load raw log files into a table, or run a job over a folder of tables.
 
     python -m batchlens list
+    python -m batchlens load transit_lines --root /data/tables --files /logs/swipes '/logs/late/*.csv'
     python -m batchlens run transit_class_day_count --root /data/tables --show 20
     python -m batchlens run word_top_k --root /data/tables --out /data/out/top_words --checkpoint-dir /shared/ckpt
 
@@ -17,6 +18,8 @@ from collections.abc import Callable
 
 from batchlens.plans import baskets, cells, files, outfit_model, retail, shapes, terms, traffic, transit, words
 from batchlens.session import build_session
+from batchlens.sources.tables import table_path
+from batchlens.sources.text import load_logs
 from batchlens.streaming import jobs as stream_jobs
 
 MODULES = [transit, traffic, terms, words, shapes, retail, baskets, outfit_model, cells, files, stream_jobs]
@@ -41,6 +44,12 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="batchlens", description="Run batch analytics jobs on Spark.")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")
+    load = sub.add_parser("load", help="load raw log files into a table of numbered lines")
+    load.add_argument("table", choices=["transit_lines", "traffic_lines", "prose_lines"])
+    load.add_argument("--root", required=True, help="folder to store the table in (the table must not exist)")
+    load.add_argument("--files", required=True, nargs="+", help="files, folders or globs")
+    load.add_argument("--base", default="", help="folder that file names are given relative to")
+    load.add_argument("--master", help="Spark master, for example local[8]")
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
     run.add_argument("--root", required=True, help="folder holding the input tables as <name>.parquet")
@@ -56,6 +65,9 @@ def main(argv: list[str] | None = None) -> int:
             doc = (inspect.getdoc(fn) or "").splitlines()
             print(f"{name}: {doc[0] if doc else ''}")
         return 0
+    if args.command == "load":
+        load_logs(build_session("batchlens", args.master), args.files, args.base).write.parquet(table_path(args.root, args.table))
+        return 0
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see 'batchlens list'")
     conf = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else {}
