@@ -51,12 +51,15 @@ def put_cells(cells: DataFrame, table: str) -> None:
     """Store every new cell version of ``cells`` in ``table``, creating it on first use.
 
     Versions already stored, and repeats within ``cells``, are skipped, so
-    putting the same rows again leaves the table unchanged.
+    putting the same rows again leaves the table unchanged.  Only the families
+    and the range of versions that ``cells`` holds are read from the table.
     """
     spark = cells.sparkSession
     new = cells.select(*COLUMNS).dropDuplicates([*CELL, "version"])
     stored = read_cells(spark, table)
     if stored is not None:
+        held = new.agg(F.collect_set("family").alias("families"), F.min("version").alias("low"), F.max("version").alias("high")).first()
+        stored = stored.where(F.col("family").isin(held.families) & F.col("version").between(held.low, held.high))
         new = new.join(stored.select(*CELL, "version"), [*CELL, "version"], "left_anti")
     new.write.mode("append").partitionBy("family").parquet(table)
 

@@ -9,9 +9,9 @@ from oracle import assert_same_rows
 
 # Made-up cell puts for the test, including a retried put and an empty value.
 PUTS = [
-    ("xiaoming", "info", "age", "25", 1),
-    ("xiaoming", "info", "age", "26", 2),
-    ("xiaoming", "info", "age", "26", 2),
+    ("mira", "info", "age", "41", 1),
+    ("mira", "info", "age", "42", 2),
+    ("mira", "info", "age", "42", 2),
     ("ana", "info", "age", "31", 1),
     ("bo", "info", "city", "lima", 1),
     ("bo", "info", "nick", "", 5),
@@ -31,21 +31,21 @@ def test_second_put_hides_first_and_retries_store_once(spark, puts, out_dir):
     assert stored.count() == 5
     assert stored.where("qualifier = 'nick'").first().value == ""
     latest = {(r.row_key, r.qualifier): r.value for r in C.latest_cells(stored).collect()}
-    assert latest[("xiaoming", "age")] == "26"
+    assert latest[("mira", "age")] == "42"
 
 
 def test_lookup_and_scan(spark, puts):
-    keys = spark.createDataFrame([("xiaoming",), ("bo",), ("zed",)], "row_key string")
+    keys = spark.createDataFrame([("mira",), ("bo",), ("zed",)], "row_key string")
     got = {r.row_key: r.value for r in C.lookup_cells(puts, keys, "info", "age").collect()}
-    assert got == {"xiaoming": "26", "bo": None, "zed": None}
-    assert [tuple(r) for r in C.scan_column(puts, "info", "age").collect()] == [("ana", "31"), ("xiaoming", "26")]
+    assert got == {"mira": "42", "bo": None, "zed": None}
+    assert [tuple(r) for r in C.scan_column(puts, "info", "age").collect()] == [("ana", "31"), ("mira", "42")]
 
 
 def test_older_batch_never_overwrites(spark, puts):
     newer = C.merge_into_state(None, puts)
-    older = spark.createDataFrame([("xiaoming", "info", "age", "20", 0)], C.CELL_SCHEMA)
+    older = spark.createDataFrame([("mira", "info", "age", "20", 0)], C.CELL_SCHEMA)
     merged = C.merge_into_state(newer, older)
-    assert merged.where("row_key = 'xiaoming'").first().value == "26"
+    assert merged.where("row_key = 'mira'").first().value == "42"
     again = C.merge_into_state(merged, puts)
     assert sorted(again.collect()) == sorted(merged.collect())
 
