@@ -44,8 +44,11 @@ def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates; rows without an id stay."""
-    first = similar_text_components(docs).where("doc_id = component_id").select("doc_id").distinct()
+    """Keep the document with the smallest id of each group of near duplicates; rows without an id stay.
+
+    Near duplicates share at least four fifths of their five-word shingles.
+    """
+    first = similar_text_components(docs, percent=80, length=5).where("doc_id = component_id").select("doc_id").distinct()
     return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
 
 
