@@ -1,8 +1,8 @@
 """Licence notices in documents: MinHash retrieval over text windows, then exact containment.
 
 A notice is looked for in overlapping windows about as long as itself.  Window
-and notice are compared by several MinHash values of their five-word shingles;
-one equal value makes the notice a candidate, and enough values are used that a
+and notice are compared by several MinHash values of their five-word shingles
+(a notice with fewer words is one shingle of its own length); one equal value makes the notice a candidate, and enough values are used that a
 window holding CONTAINED of a notice agrees in one of them with a chance of at
 least FOUND.  A candidate counts if the window truly holds that share of the
 notice's shingles.  Windows without any shingle of any notice can't agree in a
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.llm.fingerprints import SHINGLE_WORDS, shingle_hashes
@@ -55,6 +55,7 @@ NOTICES = (
         list of conditions and the following disclaimer."""),
     ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
         granted, provided that the above copyright notice and this permission notice appear in all copies."""),
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
         not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""),
 )
@@ -68,10 +69,10 @@ def window_for(words: int) -> int:
     return window
 
 
-def values_needed(shingles: int, window: int) -> int:
-    """MinHash values after which a window with CONTAINED of the notice has agreed once with chance FOUND."""
+def values_needed(shingles: int, window: int, length: int = SHINGLE_WORDS) -> int:
+    """MinHash values after which a window with CONTAINED of the notice has agreed once with chance FOUND; shingles have length words."""
     held = CONTAINED * shingles
-    alike = held / (window - SHINGLE_WORDS + 1 + shingles - held)
+    alike = held / (window - length + 1 + shingles - held)
     return math.ceil(math.log(1 - FOUND) / math.log1p(-min(alike, 0.999)))
 
 
@@ -80,36 +81,40 @@ def license_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTI
 
     containment is the largest share of a notice's shingles in one window (CONTAINED to 1), first_word
     where the first such window starts, counted from 0.  A document with several licences has several
-    rows; null, empty and clean texts have none.  Notices need five words or more.  Rows that share a
+    rows; null, empty and clean texts have none.  Notices need a word or more.  Rows that share a
     doc_id count as one document; a null doc_id is one too.  Other columns are ignored.
     """
     spark = docs.sparkSession
     listed = spark.createDataFrame([(n, name, text) for n, (name, text) in enumerate(notices)], "notice int, license string, body string")
-    hashed = listed.select("notice", "license", F.array_distinct(shingle_hashes(F.trim("body"))).alias("wanted"), F.size(F.split(F.trim("body"), r"\s+")).alias("words")).collect()
-    classes: dict[int, int] = {}
+    listed = listed.withColumn("body", F.trim("body")).withColumn("words", F.size(F.split("body", r"\s+")))
+    listed = listed.withColumn("length", F.least("words", F.lit(SHINGLE_WORDS)))
+    wanted = F.coalesce(*(F.when(F.col("length") == n, shingle_hashes(F.col("body"), n)) for n in range(1, SHINGLE_WORDS + 1)))
+    hashed = listed.select("notice", "license", "words", "length", F.array_distinct(wanted).alias("wanted")).collect()
+    classes: dict[tuple[int, int], int] = {}
     for r in hashed:
-        window = window_for(r["words"])
-        classes[window] = max(classes.get(window, 0), values_needed(len(r["wanted"]), window))
+        kind = window_for(r["words"]), r["length"]
+        classes[kind] = max(classes.get(kind, 0), values_needed(len(r["wanted"]), *kind))
+    kinds = sorted(classes)
+    lengths = sorted({length for _, length in kinds})
     known = F.array(*(F.lit(h) for h in sorted({h for r in hashed for h in r["wanted"]})))
 
-    def minima(hashes, window: int):
-        return F.transform(F.sequence(F.lit(1), F.lit(classes[window])), lambda i: F.xxhash64(F.lit(window), i, F.array_min(F.transform(hashes, lambda h: F.xxhash64(h, i)))))
+    def minima(hashes, kind: int):
+        return F.transform(F.sequence(F.lit(1), F.lit(classes[kinds[kind]])), lambda i: F.xxhash64(F.lit(kind), i, F.array_min(F.transform(hashes, lambda h: F.xxhash64(h, i)))))
 
-    table = spark.createDataFrame([(window_for(r["words"]), r["notice"], r["license"], r["wanted"]) for r in hashed], "size int, notice int, license string, wanted array<long>")
-    each = [table.where(F.col("size") == w).withColumn("value", F.explode(minima(F.col("wanted"), w))) for w in classes]
+    table = spark.createDataFrame([(kinds.index((window_for(r["words"]), r["length"])), r["notice"], r["license"], r["wanted"]) for r in hashed], "kind int, notice int, license string, wanted array<long>")
+    each = [table.where(F.col("kind") == k).withColumn("value", F.explode(minima(F.col("wanted"), k))).drop("kind") for k in range(len(kinds))]
     values = each[0]
     for more in each[1:]:
         values = values.union(more)
 
-    texts = docs.select("doc_id", shingle_hashes(F.col("text").cast("string")).alias("hashes"))
-    texts = texts.where(F.size(F.array_intersect("hashes", known)) > 0)
-    windows = F.flatten(F.array(*(
-        F.transform(F.sequence(F.lit(0), F.size("hashes") - 1, F.lit(w // 4)), _window(w)) for w in sorted(classes)
-    )))
+    text = F.col("text").cast("string")
+    texts = docs.select("doc_id", F.array(*(shingle_hashes(text, n) for n in lengths)).alias("hashes"))
+    texts = texts.where(F.size(F.array_intersect(F.flatten("hashes"), known)) > 0)
+    windows = F.flatten(F.array(*(_windows(F.col("hashes")[lengths.index(n)], k, w, n) for k, (w, n) in enumerate(kinds))))
     cut = texts.select("doc_id", F.explode(windows).alias("at")).select("doc_id", "at.*").where(F.size(F.array_intersect("held", known)) > 0)
     own = F.lit(None)
-    for w in sorted(classes):
-        own = F.when(F.col("window") == w, minima(F.col("held"), w)).otherwise(own)
+    for k in range(len(kinds)):
+        own = F.when(F.col("kind") == k, minima(F.col("held"), k)).otherwise(own)
     candidates = cut.withColumn("value", F.explode(own)).join(F.broadcast(values), "value")
     share = F.size(F.array_intersect("wanted", "held")) / F.size("wanted")
     return (
@@ -118,8 +123,10 @@ def license_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTI
     )
 
 
-def _window(words: int):
-    return lambda i: F.struct(F.lit(words).alias("window"), i.alias("first"), F.slice("hashes", i + 1, F.lit(words - SHINGLE_WORDS + 1)).alias("held"))
+def _windows(hashes: Column, kind: int, words: int, length: int) -> Column:
+    """``kind, first, held`` for each window of so many words, given the hashes of all shingles of length words."""
+    cut = lambda i: F.struct(F.lit(kind).alias("kind"), i.alias("first"), F.slice(hashes, i + 1, F.lit(words - length + 1)).alias("held"))
+    return F.transform(F.sequence(F.lit(0), F.size(hashes) - 1, F.lit(words // 4)), cut)
 
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:

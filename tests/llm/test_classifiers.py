@@ -69,3 +69,9 @@ def test_licenses(spark):
     got = {(r.doc_id, r.license) for r in license_notices(docs).collect()}
     assert got == {(len(ODD), "GPL-3.0"), (len(ODD) + 1, "MIT")}
     assert license_notices(docs.limit(0)).count() == 0
+
+
+def test_notice_of_three_words(spark):
+    docs = documents(spark, [text(4, 101) + "\nAll rights reserved.\n" + text(5, 90), "All rights reserved.", "all the rights are reserved"])
+    got = {(r.doc_id, r.license, r.containment) for r in license_notices(docs).collect()}
+    assert got == {(i, "LicenseRef-All-Rights-Reserved", 1.0) for i in (0, 1)}
