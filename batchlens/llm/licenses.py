@@ -8,6 +8,9 @@ least FOUND.  A candidate counts if the window truly holds that share of the
 notice's shingles.  Windows without any shingle of any notice can't agree in a
 value, so they are left out before the values are worked out.
 
+Words are runs of letters and digits, so neither punctuation nor the comment
+signs before the lines of a file header matter.
+
 Everything runs as Spark SQL expressions, without Python workers.
 """
 
@@ -76,17 +79,22 @@ def values_needed(shingles: int, window: int, length: int = SHINGLE_WORDS) -> in
     return math.ceil(math.log(1 - FOUND) / math.log1p(-min(alike, 0.999)))
 
 
+def only_words(text: Column) -> Column:
+    """The text's runs of letters and digits, with spaces between them."""
+    return F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")
+
+
 def license_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES) -> DataFrame:
     """``doc_id, license, containment, first_word`` for every notice found in ``doc_id, text``.
 
     containment is the largest share of a notice's shingles in one window (CONTAINED to 1), first_word
-    where the first such window starts, counted from 0.  A document with several licences has several
+    where the first such window starts, counted in runs of letters and digits from 0.  A document with several licences has several
     rows; null, empty and clean texts have none.  Notices need a word or more.  Rows that share a
     doc_id count as one document; a null doc_id is one too.  Other columns are ignored.
     """
     spark = docs.sparkSession
     listed = spark.createDataFrame([(n, name, text) for n, (name, text) in enumerate(notices)], "notice int, license string, body string")
-    listed = listed.withColumn("body", F.trim("body")).withColumn("words", F.size(F.split("body", r"\s+")))
+    listed = listed.withColumn("body", F.trim(only_words(F.col("body")))).withColumn("words", F.size(F.split("body", " ")))
     listed = listed.withColumn("length", F.least("words", F.lit(SHINGLE_WORDS)))
     wanted = F.coalesce(*(F.when(F.col("length") == n, shingle_hashes(F.col("body"), n)) for n in range(1, SHINGLE_WORDS + 1)))
     hashed = listed.select("notice", "license", "words", "length", F.array_distinct(wanted).alias("wanted")).collect()
@@ -107,8 +115,8 @@ def license_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTI
     for more in each[1:]:
         values = values.union(more)
 
-    text = F.col("text").cast("string")
-    texts = docs.select("doc_id", F.array(*(shingle_hashes(text, n) for n in lengths)).alias("hashes"))
+    texts = docs.select("doc_id", only_words(F.col("text").cast("string")).alias("text"))
+    texts = texts.select("doc_id", F.array(*(shingle_hashes(F.col("text"), n) for n in lengths)).alias("hashes"))
     texts = texts.where(F.size(F.array_intersect(F.flatten("hashes"), known)) > 0)
     windows = F.flatten(F.array(*(_windows(F.col("hashes")[lengths.index(n)], k, w, n) for k, (w, n) in enumerate(kinds))))
     cut = texts.select("doc_id", F.explode(windows).alias("at")).select("doc_id", "at.*").where(F.size(F.array_intersect("held", known)) > 0)

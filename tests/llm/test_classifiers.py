@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import textwrap
+
 import numpy as np
 
 from batchlens.llm.language import build_trees, document_languages, identify_languages, train_trees
-from batchlens.llm.licenses import license_notices
+from batchlens.llm.licenses import NOTICES, license_notices
 from batchlens.llm.toxicity import document_toxicity, fit_toxicity
 from rows import ODD, documents, text
 
@@ -75,3 +77,12 @@ def test_notice_of_three_words(spark):
     docs = documents(spark, [text(4, 101) + "\nAll rights reserved.\n" + text(5, 90), "All rights reserved.", "all the rights are reserved"])
     got = {(r.doc_id, r.license, r.containment) for r in license_notices(docs).collect()}
     assert got == {(i, "LicenseRef-All-Rights-Reserved", 1.0) for i in (0, 1)}
+
+
+def test_notices_in_comments_and_without_full_stop(spark):
+    apache = " ".join(max((body for name, body in NOTICES if name == "Apache-2.0"), key=len).split())
+    headers = ["\n".join(sign + line for line in textwrap.wrap(apache, 76)) + "\n" + text(6, 80) for sign in (" * ", "# ")]
+    docs = documents(spark, [*headers, "Licensed under the Apache License, Version 2.0", "Licensed under the MIT License (see LICENSE)"])
+    found = license_notices(docs, tuple(n for n in NOTICES if n[0] != "Apache-2.0" or len(n[1]) > 100)).collect()
+    assert {(r.doc_id, r.license) for r in found} == {(0, "Apache-2.0"), (1, "Apache-2.0"), (3, "MIT")}
+    assert {(r.doc_id, r.license) for r in license_notices(docs).collect()} == {(0, "Apache-2.0"), (1, "Apache-2.0"), (2, "Apache-2.0"), (3, "MIT")}
