@@ -125,6 +125,21 @@ def pack_documents(docs: DataFrame, definition: str, size: int = 1024, end_id: i
     return pack_pieces(docs.sparkSession.read.parquet(path), size)
 
 
+def without_ids(packed: DataFrame) -> DataFrame:
+    """Packed pieces without their ids, whose number and checksum are taken from the ids that were packed."""
+    kept = packed.drop("ids").schema
+    names = kept.names
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            ends, flat = ids.offsets.to_numpy(), ids.values.to_numpy().astype("<i4", copy=False)
+            found = {"length": np.diff(ends).astype(np.int64), "ids_crc32": np.array([zlib.crc32(flat[a:b]) for a, b in zip(ends, ends[1:])], np.int64)}
+            yield pa.RecordBatch.from_arrays([pa.array(found[c]) if c in found else batch.column(c) for c in names], names)
+
+    return packed.mapInArrow(run, kept)
+
+
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of every document stands in training sequences of 1,024 tokens."""
-    return pack_documents(read_table(spark, root, "documents"), read_definition(), with_ids=False)
+    return without_ids(pack_documents(read_table(spark, root, "documents"), read_definition()))

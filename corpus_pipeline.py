@@ -60,8 +60,8 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of 1,024."""
-    return pack_documents(docs, read_definition(), with_ids=False)
+    """Place every document's tokens in sequences of 1,024; each piece has its token ids."""
+    return pack_documents(docs, read_definition())
 
 
 STAGES = [

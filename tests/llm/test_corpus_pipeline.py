@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from batchlens.llm.token_counts import read_definition
 from rows import text
 
 SCHEMA = "doc_id long, text string, source string"
@@ -14,3 +17,11 @@ def test_copies_with_one_passage_replaced_are_near_duplicates(spark):
     copy = [*words[:200], *(f"new{i}" for i in range(40)), *words[240:]]
     docs = spark.createDataFrame([(1, " ".join(words), "a"), (2, " ".join(copy), "a"), (3, text(3, 500), "a")], SCHEMA)
     assert sorted(r.doc_id for r in corpus_pipeline.without_near_duplicates(spark, docs, "").collect()) == [1, 3]
+
+
+def test_packed_pieces_hold_the_texts(spark):
+    texts = {i: text(i, 900 * i) for i in (1, 2, 3)}
+    rows = corpus_pipeline.packed(spark, spark.createDataFrame([(i, t, "a") for i, t in texts.items()], SCHEMA), "").collect()
+    tokenizer = Tokenizer.from_str(read_definition())
+    own = {i: [x for r in sorted((r for r in rows if r.doc_id == i), key=lambda r: r.start) for x in r.ids] for i in texts}
+    assert {i: tokenizer.decode(ids[:-1]) for i, ids in own.items()} == texts

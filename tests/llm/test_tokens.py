@@ -8,9 +8,10 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from batchlens.llm.packing import pack_documents, packing_patterns
+from batchlens.llm.packing import pack_documents, packing_patterns, without_ids
 from batchlens.llm.pretokens import PretokenCodec
 from batchlens.llm.token_counts import read_definition, token_counts
 from rows import ODD, documents
@@ -56,6 +57,14 @@ def test_packs_hold_every_token_once(spark, definition):
     assert pack_documents(docs.limit(0), definition).count() == 0
 
 
+def test_checksums_come_from_the_packed_ids(spark, definition):
+    packed = pack_documents(documents(spark, ODD), definition, size=64)
+    columns = [c for c in packed.columns if c != "ids"]
+    assert sorted(map(str, without_ids(packed).collect())) == sorted(map(str, packed.select(columns).collect()))
+    other = without_ids(packed.withColumn("ids", F.array(F.lit(7), F.lit(8)))).select("length", "ids_crc32").distinct().collect()
+    assert [tuple(r) for r in other] == [(2, zlib.crc32(np.array([7, 8], "<u4")))]
+
+
 def test_patterns_place_the_whole_histogram():
     rng = random.Random(2)
     for _ in range(50):
