@@ -44,12 +44,17 @@ def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates; rows without an id stay.
+    """Keep one row of each group of near duplicates, that with the smallest id.
 
-    Near duplicates share at least four fifths of their five-word shingles.
+    Near duplicates share at least four fifths of their five-word shingles.  Rows are told apart by all they
+    hold, so different texts stay even if they share an id or have none.
     """
-    first = similar_text_components(docs, percent=80, length=5).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
+    rows = _with_rest(docs).withColumn("row", F.xxhash64("text", F.to_json("rest")))
+    texts = rows.select(F.col("row").alias("doc_id"), "text")
+    groups = similar_text_components(texts, percent=80, length=5).select(F.col("doc_id").alias("row"), F.col("component_id").alias("group")).distinct()
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row")
+    first = rows.select("doc_id", "row").join(groups, "row").groupBy("group").agg(F.min(order)["row"].alias("row"))
+    return _restored(rows.join(first.select("row"), "row", "left_semi").dropDuplicates(["row"]), docs)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

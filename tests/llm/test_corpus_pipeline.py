@@ -19,6 +19,13 @@ def test_copies_with_one_passage_replaced_are_near_duplicates(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.without_near_duplicates(spark, docs, "").collect()) == [1, 3]
 
 
+def test_different_texts_with_one_id_stay(spark):
+    one, two, three = (text(i, 60) for i in (1, 2, 3))
+    rows = [(7, one, "a"), (7, two, "b"), (7, two, "b"), (9, two, "a"), (4, three, "a"), (None, three, "a"), (None, text(4, 60), "a")]
+    kept = corpus_pipeline.without_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert sorted(map(str, kept)) == sorted(str(r) for r in spark.createDataFrame([rows[i] for i in (0, 1, 4, 6)], SCHEMA).collect())
+
+
 def test_packed_pieces_hold_the_texts(spark):
     texts = {i: text(i, 900 * i) for i in (1, 2, 3)}
     rows = corpus_pipeline.packed(spark, spark.createDataFrame([(i, t, "a") for i, t in texts.items()], SCHEMA), "").collect()
