@@ -53,13 +53,15 @@ def siblings(slot: Column) -> Column:
     return F.struct(side(lambda i: slot > i).alias("before"), side(lambda i: slot < i).alias("after"))
 
 
-def paths_to_roots(nodes: DataFrame) -> DataFrame:
-    """``tree, place, root, path`` for stored nodes ``tree, size`` (of the tree), ``place`` (from 0), ``hash``."""
-    largest = nodes.agg(F.max("size")).first()[0] or 0
+def paths_to_roots(nodes: DataFrame, largest: int) -> DataFrame:
+    """``tree, place, root, path`` for stored nodes ``tree, size`` (of the tree), ``place`` (from 0), ``hash``.
+
+    The largest tree has ``largest`` nodes.
+    """
     if largest < 2:
         return nodes.select("tree", "place", F.col("hash").alias("root"), F.array().cast("array<struct<before:string,after:string>>").alias("path"))
     parents = stored(slot_pivot(nodes), "manifest-level")
-    above = parents.drop("size", "hash").join(paths_to_roots(parents.drop(*SLOTS)), ["tree", "place"]).withColumnRenamed("place", "parent")
+    above = parents.drop("size", "hash").join(paths_to_roots(parents.drop(*SLOTS), -(-largest // FANOUT)), ["tree", "place"]).withColumnRenamed("place", "parent")
     below = nodes.withColumn("parent", F.when(F.col("size") > 1, F.expr(f"place div {FANOUT}"))).join(above, ["tree", "parent"], "left")
     path = F.when(F.col("parent").isNull(), F.array()).otherwise(F.concat(F.array(siblings(F.col("place") % FANOUT)), "path"))
     return below.select("tree", "place", F.coalesce("root", "hash").alias("root"), path.alias("path"))
@@ -78,9 +80,10 @@ def build_manifest(leaves: DataFrame) -> DataFrame:
     groups = groups.select(F.col("group").alias("of"), "first", "size", (F.col("tree") - 1).alias("tree"))
     rows = stored(ordered.join(groups, F.col("group").eqNullSafe(F.col("of"))).withColumn("place", F.col("place") - F.col("first")).drop("of", "first"), "manifest-rows")
 
-    inner = paths_to_roots(rows.select("tree", "size", "place", F.col("leaf").alias("hash"))).withColumnRenamed("root", "subroot")
+    trees, largest = groups.agg(F.count("*"), F.coalesce(F.max("size"), F.lit(0))).first()
+    inner = paths_to_roots(rows.select("tree", "size", "place", F.col("leaf").alias("hash")), largest).withColumnRenamed("root", "subroot")
     tops = stored(inner.where("place = 0").select(F.col("tree").alias("place"), F.col("subroot").alias("hash")), "manifest-groups")
-    outer = paths_to_roots(tops.select(F.lit(0).alias("tree"), F.lit(tops.count()).cast("long").alias("size"), "place", "hash"))
+    outer = paths_to_roots(tops.select(F.lit(0).alias("tree"), F.lit(trees).alias("size"), "place", "hash"), trees)
     outer = outer.select(F.col("place").alias("tree"), "root", F.col("path").alias("rest"))
     found = rows.join(inner, ["tree", "place"]).join(outer, "tree").withColumn("path", F.concat("path", "rest"))
     return found.select(*leaves.columns, "subroot", "root", "path")
