@@ -22,7 +22,22 @@ def worker_cache() -> dict:
     import sys
     import types
 
-    return sys.modules.setdefault("_batchlens_worker", types.ModuleType("_batchlens_worker")).__dict__
+    return sys.modules.setdefault("_batchlens_worker", types.ModuleType("_batchlens_worker")).__dict__.setdefault("cache", {})
+
+
+def give_back_memory(forget: bool = True) -> None:
+    """Return freed memory to the system, and first drop the worker's cached models unless told not to.
+
+    Workers live on between stages, so what one stage has freed or cached would add to what the next one needs.
+    """
+    import ctypes
+
+    if forget:
+        worker_cache().clear()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def plain_text(column: pa.Array) -> pa.Array:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from batchlens.llm.arrow_text import lowered, text_slices
+from batchlens.llm.arrow_text import give_back_memory, lowered, text_slices
 from batchlens.sources.tables import read_table
 
 #: Bytes of context plus the byte that follows.
@@ -101,7 +101,7 @@ def build_trees(counts: dict[str, dict[bytes, int]]) -> ContextTrees:
                 n, kinds = seen[g[:-1]]
                 bits[i, l] = np.log2((n + kinds) / own[g])
             else:
-                bits[i, l] = bits[number[g[1:]], l] + (pay.get(g[:-1], 0.0) if len(g) > 1 else pay.get(b"", 0.0) * 0)
+                bits[i, l] = bits[number[g[1:]], l] + (pay.get(g[:-1], 0.0) if len(g) > 1 else 0.0)
     return ContextTrees(languages, symbols, children, bits, escapes)
 
 
@@ -148,6 +148,7 @@ def identify_languages(docs: DataFrame, trees: ContextTrees, keep: tuple[str, ..
     shared = docs.sparkSession.sparkContext.broadcast(vars(trees))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        give_back_memory()
         model = ContextTrees(**shared.value)
         names = np.array([*model.languages, UNDETERMINED], object)
         for batch in batches:

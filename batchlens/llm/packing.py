@@ -11,6 +11,8 @@ length.
 
 from __future__ import annotations
 
+import itertools
+import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -20,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from batchlens.llm.arrow_text import give_back_memory
 from batchlens.llm.pretokens import worker_codec
 from batchlens.llm.token_counts import read_definition
 from batchlens.session import scratch_path
@@ -39,27 +42,27 @@ def token_pieces(docs: DataFrame, definition: str, longest: int, end_id: int, wi
         for batch in batches:
             row = 0
             for codes, first, ids in codec.slices(batch.column("text")):
-                sizes = np.array([len(x) // 4 for x in ids], np.int64)
-                flat = np.frombuffer(b"".join(ids), "<u4")
-                begin = np.cumsum(sizes) - sizes
-                took = sizes[codes]
-                ends = np.append(0, np.cumsum(took))
-                stream = flat[np.arange(ends[-1]) + np.repeat(begin[codes] - ends[:-1], took)].astype("<u4")
-                doc, start, length, crc, total, kept = [], [], [], [], [], []
-                for i in range(len(first) - 1):
-                    own = np.append(stream[ends[first[i]] : ends[first[i + 1]]], np.uint32(end_id)).astype("<u4")
-                    for a in range(0, len(own), longest):
-                        piece = own[a : a + longest]
-                        doc.append(row + i)
-                        start.append(a)
-                        length.append(len(piece))
-                        crc.append(zlib.crc32(piece))
-                        total.append(len(own))
-                        if with_ids:
-                            kept.append(piece.astype(np.int32))
-                columns = [batch.column("doc_id").take(pa.array(doc, pa.int64())), *(pa.array(x, pa.int64()) for x in (start, length, crc, total))]
-                yield pa.RecordBatch.from_arrays(columns + [pa.array(kept, pa.list_(pa.int32()))] * with_ids, names)
-                row += len(first) - 1
+                docs = len(first) - 1
+                flat, sizes = np.frombuffer(b"".join([*ids, struct.pack("<I", end_id)]), "<i4"), np.array([*map(len, ids), 4], np.int64) // 4
+                # Each document's pre-tokens, followed by the end id as one more.
+                codes = np.insert(codes, first[1:], len(ids))
+                ends = np.append(0, np.cumsum(sizes[codes]))
+                stream = flat[np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[codes] - ends[:-1], sizes[codes])]
+                begin = ends[first + np.arange(docs + 1)]
+                total = np.diff(begin)
+                pieces = -(-total // longest)
+                doc = np.repeat(np.arange(docs), pieces)
+                start = (np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * longest
+                length = np.minimum(longest, total[doc] - start)
+                cuts = np.append(0, np.cumsum(length))
+                data = memoryview(stream).cast("B")
+                crc = [zlib.crc32(data[4 * a : 4 * b]) for a, b in itertools.pairwise(cuts.tolist())]
+                columns = [batch.column("doc_id").take(pa.array(row + doc)), *(pa.array(x, pa.int64()) for x in (start, length, crc, total[doc]))]
+                if with_ids:
+                    columns.append(pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(stream)))
+                yield pa.RecordBatch.from_arrays(columns, names)
+                row += docs
+        give_back_memory(forget=False)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return texts.mapInArrow(run, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * with_ids)
@@ -85,9 +88,15 @@ def packing_patterns(histogram: dict[int, int], size: int) -> list[tuple[int, tu
     return sorted((packs, pattern) for patterns in open_packs.values() for pattern, packs in patterns.items())
 
 
-def pack_pieces(pieces: DataFrame, size: int) -> DataFrame:
-    """Add ``sequence_id, offset`` to stored pieces with ``doc_id, start, length``."""
-    spark = pieces.sparkSession
+def pack_pieces(stored: DataFrame, size: int) -> DataFrame:
+    """Add ``sequence_id, offset`` to stored pieces with ``doc_id, start, length``.
+
+    A piece of the full size is a sequence of its own.  It stays where it lies and is numbered there, from -1
+    downwards; only shorter pieces are ranked and shuffled.
+    """
+    spark = stored.sparkSession
+    full = stored.where(F.col("length") == size).select("*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    pieces = stored.where(F.col("length") < size)
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     placed: dict[int, int] = defaultdict(int)
     slots, sequence = [], 0
@@ -108,7 +117,8 @@ def pack_pieces(pieces: DataFrame, size: int) -> DataFrame:
     ranked = dealt.withColumn("nth", F.row_number().over(within)).join(starts, ["length", "part"]).withColumn("rank", F.col("first") + F.col("nth") - 1)
     table = F.broadcast(spark.createDataFrame(slots, "slot_length long, low long, high long, shift long, offset long"))
     here = (F.col("length") == F.col("slot_length")) & (F.col("rank") >= F.col("low")) & (F.col("rank") < F.col("high"))
-    return ranked.join(table, here).withColumn("sequence_id", F.col("rank") + F.col("shift")).select(*pieces.columns, "sequence_id", "offset")
+    packed = ranked.join(table, here).withColumn("sequence_id", F.col("rank") + F.col("shift"))
+    return full.unionByName(packed.select(*stored.columns, "sequence_id", "offset"))
 
 
 def pack_documents(docs: DataFrame, definition: str, size: int = 1024, end_id: int = 0, with_ids: bool = True) -> DataFrame:

@@ -194,5 +194,6 @@ def written_spans(secrets: Column) -> Column:
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets of every document: how many of each kind stand openly, a digest of those, and the places of all."""
     found = find_secrets(read_table(spark, root, "documents")).withColumn("open", F.filter("secrets", lambda s: s["layers"] == ""))
-    counts = [F.size(F.filter("open", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    of_kind = lambda kind: F.size(F.filter("open", lambda s: s["kind"] == kind)).cast("long")
+    counts = [of_kind(kind).alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(written_spans(F.col("open")), 256).alias("base_sha256"), written_spans(F.col("secrets")).alias("spans"))

@@ -6,8 +6,8 @@ sketches differ in at most as many places as the sets differ in shingles.  Sets
 with a Jaccard similarity of t or more and sizes up to h differ in at most
 D = (1 - t) / (1 + t) * 2h shingles.  Cut into more than D parts, their
 sketches must agree in a whole part: joining on single parts finds every such
-pair.  D depends on size, so the join runs in bands of sizes; a set near the
-upper end of its band also takes part in the next one.
+pair.  D depends on size, so the join runs in bands of sizes; a set also takes
+part in the bands above its own whose smallest sets it may link with.
 
 The steps: equal sets become one; parts shared by several sets tie them to
 families; inside a family, sketches rule out most pairs and the shingle sets
@@ -24,14 +24,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.llm.arrow_text import groups, mix, shingle_sets
+from batchlens.llm.arrow_text import give_back_memory, groups, mix, shingle_sets
 from batchlens.llm.families import Union, into_cells
 from batchlens.operators.components import edge_components
 from batchlens.session import scratch_path
 from batchlens.sources.tables import read_table
 
-#: Sizes of one band span this factor.
-BAND_FACTOR = 1.5
+#: From this similarity on, in percent, parts hold enough shingles to tell texts apart.  Below it, bands are
+#: narrower and more parts may be left out; otherwise unrelated texts would often share a part.
+CLOSE_PERCENT = 88
 #: Shingles held by one block of a family; two blocks meet in one task.
 BLOCK_SHINGLES = 2_000_000
 #: Parts with fewer shingles than this say little and are left out where spare parts allow it.
@@ -42,10 +43,11 @@ FILTER_WORDS = 32
 
 def band_edges(percent: int, largest: int = 1 << 40) -> np.ndarray:
     """Smallest set size of each band; sets below the first edge link only if they are equal."""
+    factor = 1.5 if percent >= CLOSE_PERCENT else 1.2
     edge = (100 + percent) // (2 * (100 - percent)) + 1 if percent < 100 else largest
     edges = [edge]
     while edges[-1] < largest:
-        edges.append(max(edges[-1] + 1, int(edges[-1] * BAND_FACTOR)))
+        edges.append(max(edges[-1] + 1, int(edges[-1] * factor)))
     return np.array(edges)
 
 
@@ -62,7 +64,7 @@ def parity_words(hashes: np.ndarray, words: int) -> np.ndarray:
 
 
 def part_keys(hashes: np.ndarray, percent: int, edges: np.ndarray) -> np.ndarray:
-    """The join keys of a set, given as sorted hashes: its sketch's parts in each band that it takes part in.
+    """The join keys of a set, given as sorted hashes: its sketch's parts in the band of each size it may link with.
 
     Some spare further parts are cut, so that two similar sets agree in more parts than are spare, and up to
     as many parts with the fewest shingles are left out.  Parts that agree hold equally many shingles, so
@@ -71,10 +73,10 @@ def part_keys(hashes: np.ndarray, percent: int, edges: np.ndarray) -> np.ndarray
     n = len(hashes)
     band = int(np.searchsorted(edges, n, "right")) - 1
     keys = []
-    for b in (band, band + 1):
-        if b >= 0 and 100 * n >= percent * edges[b]:
+    for b in range(max(band, 0), int(np.searchsorted(edges, 100 * n // percent, "right"))):
+        if 100 * n >= percent * edges[b]:
             different = most_different(percent, 2 * (int(edges[b + 1]) - 1))
-            spare = different // 8 + 1
+            spare = different // 8 + 1 if percent >= CLOSE_PERCENT else 2 * different // 5 + 1
             parts = different + 1 + spare
             part = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
             ends = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
@@ -91,6 +93,7 @@ def _sketch(percent: int, length: int):
     edges = band_edges(percent)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        give_back_memory()
         for batch in batches:
             sizes, one, two, keys = [], [], [], []
             for hashes in shingle_sets(batch.column("text"), length):
@@ -172,8 +175,10 @@ def similar_text_components(docs: DataFrame, percent: int = 90, length: int = 3)
         linkable.join(sets, same).where("doc_id = first_id")
         .select("doc_id", F.explode("parts").alias("part"))
     )
-    shared = parts.groupBy("part").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last")).where("centre < last")
-    ties = parts.join(shared.select("part", "centre"), "part").where("doc_id > centre").select("doc_id", "centre")
+    part_path = scratch_path(spark, "shared-parts")
+    parts.groupBy("part").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last")).where("centre < last").select("part", "centre").write.parquet(part_path)
+    shared = spark.read.parquet(part_path)  # few parts are shared, and their stored size decides how they are joined
+    ties = parts.join(shared, "part").where("doc_id > centre").select("doc_id", "centre")
     families = edge_components(ties, "doc_id", "centre")
 
     weights = linkable.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("weight")).groupBy("node").agg(F.max("weight").alias("weight"))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from batchlens.llm.arrow_text import encode_runs, text_slices, words
+from batchlens.llm.arrow_text import encode_runs, give_back_memory, text_slices, words
 from batchlens.operators.materialize import checkpointed
 from batchlens.sources.tables import read_table
 
@@ -33,8 +33,6 @@ TRAINING_DOCUMENTS = 12_000
 LEARNED_SUPPORT, LEARNED_PRECISION = 0.01, 0.9
 #: Letters of a learned stem; insults are often inflected or compounded.
 STEM_LETTERS = (4, 5, 6)
-#: Texts that begin with the same characters count once, so copies of one text don't make its words insults.
-HEAD_CHARS = 40
 
 #: Insults that need no training data.
 INSULTS = (
@@ -80,6 +78,7 @@ def text_features(docs: DataFrame, stems: list[str], keep: tuple[str, ...] = ("d
         return 0, False, False
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        give_back_memory()
         for batch in batches:
             out = [np.zeros((0, len(FEATURES)))]
             for _, data, offsets in text_slices(batch.column("text"), 1 << 20):
@@ -131,14 +130,14 @@ def _first(n: int):
 
 
 def learned_stems(labelled: DataFrame) -> list[str]:
-    """First letters of words that occur in several toxic texts and hardly in others."""
+    """First letters of words that occur in several toxic texts and hardly in others; equal texts count once."""
     words_of = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
     begun = [F.transform(F.filter(words_of, _at_least(n)), _first(n)) for n in STEM_LETTERS]
     stems = F.array_distinct(F.flatten(F.array(*begun)))
-    rows = labelled.select("toxic", F.xxhash64(F.substring("text", 1, HEAD_CHARS)).alias("head"), stems.alias("stems"))
-    total = rows.where("toxic = 1").select("head").distinct().count()
+    rows = labelled.select("toxic", F.xxhash64("text").alias("whole"), stems.alias("stems"))
+    total = rows.where("toxic = 1").select("whole").distinct().count()
     found = (
-        rows.select("toxic", "head", F.explode("stems").alias("stem")).distinct()
+        rows.select("toxic", "whole", F.explode("stems").alias("stem")).distinct()
         .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("texts"))
         .where((F.col("toxic") >= max(3, LEARNED_SUPPORT * total)) & (F.col("toxic") >= LEARNED_PRECISION * F.col("texts")))
     )

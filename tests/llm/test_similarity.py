@@ -42,16 +42,17 @@ def edited(seed, words, changes):
     return " ".join(out)
 
 
-@pytest.mark.parametrize("block", [shingle_join.BLOCK_SHINGLES, 900])
-def test_text_components(spark, monkeypatch, block):
+@pytest.mark.parametrize("block, percent, length", [(shingle_join.BLOCK_SHINGLES, 90, 3), (900, 90, 3), (shingle_join.BLOCK_SHINGLES, 80, 5)])
+def test_text_components(spark, monkeypatch, block, percent, length):
     """A small block size spreads families over several tasks."""
     monkeypatch.setattr(shingle_join, "BLOCK_SHINGLES", block)
     texts = [*ODD, *(edited(s, 12 + 30 * (s // 20 % 5), s % 5) for s in range(140))]
-    sets = {i: shingles(t, 3) for i, t in enumerate(texts)}
-    alike = lambda i, j: bool(sets[i] and sets[j]) and 100 * len(sets[i] & sets[j]) >= 90 * len(sets[i] | sets[j])
+    texts += [text(s // 9, 300 - 60 * (s % 3) + s // 20) for s in range(90)]  # some are the beginning of others
+    sets = {i: shingles(t, length) for i, t in enumerate(texts)}
+    alike = lambda i, j: bool(sets[i] and sets[j]) and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j])
     want = components(list(sets), alike)
     docs = documents(spark, texts)
-    got = shingle_join.similar_text_components(docs).collect()
+    got = shingle_join.similar_text_components(docs, percent, length).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got if r.doc_id is not None} == {i: (len(sets[i]), want[i]) for i in sets}
     assert len(got) == docs.count() and [r.component_id for r in got if r.doc_id is None] == [None]
 
