@@ -1,86 +1,67 @@
-"""Exactly-once incremental results from a file stream, without a state store.
-
-Every micro-batch is handled as an ordinary DataFrame inside ``foreachBatch``:
-a *delta* function turns it into the batch's own partial result (counts,
-sums or newest values) and, optionally, its unreadable rows.  Both are
-appended to Parquet tables tagged with the batch id.
-
-The stream's checkpoint logs which files make up each batch id before the
-batch runs, so after a stop or a lost executor a batch id is replayed over the
-same files and yields the same delta.  Readers therefore keep one copy per
-(key, batch id) and combine the deltas: counts and sums add up, newest values
-take the largest version.  The delta tables are append-only and hold one row
-per key and batch, already aggregated, so they stay small next to the input;
-late rows simply land in a later delta for their own key.
+"""Tables that stay current while files arrive, kept by Spark's stateful aggregation.
+
+A job is an ordinary aggregation of the arriving rows.  Run as a stream in
+update mode, Spark keeps each group's running value in a RocksDB state store
+below the stream's checkpoint: a batch reads and writes only the groups that it
+holds, memory stays bounded however many groups there are, and a batch's
+progress and values are committed together, so a stop or a lost executor neither
+loses nor repeats rows.  That state is the current table.  Any session can read
+it as it stood after the last batch:
+
+    spark.read.format("statestore").load(checkpoint)
+
+:func:`read_current` does this and gives the columns their names.  Unreadable
+rows go to a Parquet table of their own, by a second stream over the same files.
+
+The state keeps the number of ``spark.sql.shuffle.partitions`` that the first run had.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-
-from batchlens.operators.relational import first_per_key
-
-Delta = Callable[[DataFrame], tuple[DataFrame, DataFrame | None]]
-
-
-def batch_writer(delta: Delta, sink: str, quarantine: str | None) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function: append the batch's delta and rejects under its id."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            result, rejects = delta(batch)
-            result.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(sink)
-            if quarantine is not None and rejects is not None:
-                rejects.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(quarantine)
-        finally:
-            batch.unpersist()
-
-    return write
-
-
-def start_incremental(
-    source: DataFrame,
-    delta: Delta,
-    sink: str,
-    checkpoint: str,
-    quarantine: str | None = None,
-    available_now: bool = True,
-    processing_time: str | None = None,
-) -> StreamingQuery:
-    """Start the stream.  ``available_now`` processes what has arrived and stops;
-    otherwise it keeps running with ``processing_time`` triggers."""
-    writer = source.writeStream.foreachBatch(batch_writer(delta, sink, quarantine)).option(
-        "checkpointLocation", checkpoint
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
-
-
-def run_to_end(source: DataFrame, delta: Delta, sink: str, checkpoint: str, quarantine: str | None = None) -> None:
-    """Process everything available now, then stop."""
-    start_incremental(source, delta, sink, checkpoint, quarantine).awaitTermination()
-
-
-def summed(spark: SparkSession, sink: str, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Current totals: one copy of each (key, batch) delta, added up per key."""
-    deltas = spark.read.parquet(sink).dropDuplicates([*keys, "batch_id"])
-    return deltas.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
-
-
-def newest(spark: SparkSession, sink: str, keys: Sequence[str], version: str) -> DataFrame:
-    """Current values: per key, the row with the largest ``version`` over all deltas."""
-    deltas = spark.read.parquet(sink).drop("batch_id")
-    return first_per_key(deltas, list(keys), F.desc(version))
-
-
-def rejected(spark: SparkSession, quarantine: str, key: str = "seq") -> DataFrame:
-    """Quarantined rows, one copy each however often their batch ran."""
-    return spark.read.parquet(quarantine).dropDuplicates([key]).drop("batch_id")
+from pyspark.sql.types import StructType
+
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def start_stream(rows: DataFrame, checkpoint: str, sink: str | None = None, every: str | None = None) -> StreamingQuery:
+    """Start a stream: an aggregation that only keeps its state current, or rows that are appended to ``sink``.
+
+    It handles what has arrived and stops, or goes on with a batch ``every`` so often, as in ``"10 seconds"``.
+    """
+    spark = rows.sparkSession
+    writer = rows.writeStream.option("checkpointLocation", checkpoint)
+    writer = writer.format("parquet").option("path", sink) if sink else writer.format("noop").outputMode("update")
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    before = spark.conf.get(PROVIDER)
+    spark.conf.set(PROVIDER, ROCKSDB)  # a stream takes over the settings that hold when it starts
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(PROVIDER, before)
+
+
+def read_current(spark: SparkSession, checkpoint: str, schema: StructType, keys: int) -> DataFrame:
+    """The current table of an aggregation with this schema, whose first columns are its ``keys``.
+
+    Its values must be counts, sums, minima or maxima, whose running value is also their result.
+    """
+    stored = spark.read.format("statestore").load(checkpoint)
+    named = [F.col(part).cast(StructType(fields)).alias(part) for part, fields in (("key", schema.fields[:keys]), ("value", schema.fields[keys:]))]
+    return stored.select(*named).select("key.*", "value.*")
+
+
+def keep_current(totals: DataFrame, keys: int, folder: str, rejects: DataFrame | None = None) -> DataFrame:
+    """Bring the table below ``folder`` up to date with the files that have arrived, and read it.
+
+    ``folder`` also holds the progress: a later call goes on where the last one stopped, also after a failure.
+    """
+    running = [start_stream(totals, f"{folder}/current")]
+    if rejects is not None:
+        running.append(start_stream(rejects, f"{folder}/quarantine-progress", f"{folder}/quarantine"))
+    for stream in running:
+        stream.awaitTermination()
+    return read_current(totals.sparkSession, f"{folder}/current", totals.schema, keys)

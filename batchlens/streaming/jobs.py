@@ -1,12 +1,12 @@
 """The incremental jobs: per-class daily swipes, subscriber traffic, word counts,
 purchases per item and day, and newest cell values.
 
-Each ``*_delta`` function is the per-batch work; each query function processes
-the rows that have arrived in its table and returns the current result, which
-equals the batch job over the whole table.  ``state`` names the folder that
-holds the job's results and its progress: a later call with the same folder
-goes on where the last one stopped, also after a failure.  Without it, the job
-starts anew in a fresh folder below the checkpoint root.
+Each query function processes the rows that have arrived in its table and
+returns the current result, which equals the batch job over the whole table.
+``state`` names the folder that holds the current table and the job's progress:
+a later call with the same folder goes on where the last one stopped, also after
+a failure.  Without it, the job starts anew in a fresh folder below the
+checkpoint root.
 """
 
 from __future__ import annotations
@@ -16,81 +16,51 @@ from pyspark.sql import functions as F
 
 from batchlens.functions.segment import load_lexicon, segment_words
 from batchlens.operators.relational import count_by_key, sum_by_key
-from batchlens.plans.cells import CELL, COLUMNS, latest_cells
+from batchlens.plans.cells import CELL, COLUMNS
 from batchlens.plans.retail import VALID_DAY, valid_day_purchases
 from batchlens.plans.traffic import COUNTERS, parse_traffic
 from batchlens.plans.transit import parse_swipes
 from batchlens.session import scratch_path
 from batchlens.sources.tables import read_table, stream_table
-from batchlens.streaming.incremental import Delta, newest, run_to_end, summed
-
-
-def swipe_counts_delta(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    parsed = parse_swipes(batch)
-    return count_by_key(parsed.rows, ["class_tag", "day_key"]), parsed.rejects
-
-
-def traffic_totals_delta(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    parsed = parse_traffic(batch)
-    return sum_by_key(parsed.rows, "subscriber", COUNTERS), parsed.rejects
-
-
-def word_counts_delta(spark: SparkSession, lexicon: DataFrame) -> Delta:
-    words = segment_words(spark, F.col("line"), load_lexicon(lexicon))
-
-    def delta(batch: DataFrame) -> tuple[DataFrame, None]:
-        exploded = batch.select(F.explode(words).alias("word"))
-        return count_by_key(exploded, "word"), None
-
-    return delta
-
-
-def purchase_counts_delta(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    ok = F.coalesce(F.col("day").rlike(VALID_DAY), F.lit(False))
-    rejects = batch.where(~ok).select("seq", "user_id", "item_id", "day", F.lit("day is not 8 digits").alias("reason"))
-    return count_by_key(valid_day_purchases(batch), ["item_id", "day"]), rejects
-
-
-def newest_cells_delta(batch: DataFrame) -> tuple[DataFrame, None]:
-    return latest_cells(batch.select(*COLUMNS)), None
-
-
-def _run(spark: SparkSession, root: str, table: str, name: str, delta: Delta, max_files: int | None, state: str | None) -> str:
-    base = state or scratch_path(spark, name)
-    source = stream_table(spark, root, table, max_files_per_trigger=max_files)
-    run_to_end(source, delta, f"{base}/result", f"{base}/checkpoint", f"{base}/quarantine")
-    return f"{base}/result"
+from batchlens.streaming.incremental import keep_current
 
 
 def transit_class_day_count_stream(spark: SparkSession, root: str, max_files: int | None = None, state: str | None = None) -> DataFrame:
     """Per-class daily swipe counts kept current as swipe lines arrive."""
-    sink = _run(spark, root, "transit_lines", "swipe-counts", swipe_counts_delta, max_files, state)
-    return summed(spark, sink, ["class_tag", "day_key"], ["n"])
+    parsed = parse_swipes(stream_table(spark, root, "transit_lines", max_files_per_trigger=max_files))
+    counts = count_by_key(parsed.rows, ["class_tag", "day_key"])
+    return keep_current(counts, 2, state or scratch_path(spark, "swipe-counts"), parsed.rejects)
 
 
 def traffic_totals_stream(spark: SparkSession, root: str, max_files: int | None = None, state: str | None = None) -> DataFrame:
     """Per-subscriber traffic totals kept current as traffic lines arrive."""
-    sink = _run(spark, root, "traffic_lines", "traffic-totals", traffic_totals_delta, max_files, state)
-    return summed(spark, sink, ["subscriber"], COUNTERS)
+    parsed = parse_traffic(stream_table(spark, root, "traffic_lines", max_files_per_trigger=max_files))
+    totals = sum_by_key(parsed.rows, "subscriber", COUNTERS)
+    return keep_current(totals, 1, state or scratch_path(spark, "traffic-totals"), parsed.rejects)
 
 
 def word_count_stream(spark: SparkSession, root: str, max_files: int | None = None, state: str | None = None) -> DataFrame:
     """Word counts kept current as prose lines arrive; the lexicon is fixed."""
-    delta = word_counts_delta(spark, read_table(spark, root, "lexicon"))
-    sink = _run(spark, root, "prose_lines", "word-counts", delta, max_files, state)
-    return summed(spark, sink, ["word"], ["n"])
+    words = segment_words(spark, F.col("line"), load_lexicon(read_table(spark, root, "lexicon")))
+    lines = stream_table(spark, root, "prose_lines", max_files_per_trigger=max_files)
+    counts = count_by_key(lines.select(F.explode(words).alias("word")), "word")
+    return keep_current(counts, 1, state or scratch_path(spark, "word-counts"))
 
 
 def purchase_item_day_counts_stream(spark: SparkSession, root: str, max_files: int | None = None, state: str | None = None) -> DataFrame:
     """Purchases per item and day (as written) kept current as purchases arrive."""
-    sink = _run(spark, root, "purchases", "purchase-counts", purchase_counts_delta, max_files, state)
-    return summed(spark, sink, ["item_id", "day"], ["n"])
+    purchases = stream_table(spark, root, "purchases", max_files_per_trigger=max_files)
+    unreadable = ~F.coalesce(F.col("day").rlike(VALID_DAY), F.lit(False))
+    rejects = purchases.where(unreadable).select("seq", "user_id", "item_id", "day", F.lit("day is not 8 digits").alias("reason"))
+    counts = count_by_key(valid_day_purchases(purchases), ["item_id", "day"])
+    return keep_current(counts, 2, state or scratch_path(spark, "purchase-counts"), rejects)
 
 
 def cell_latest_stream(spark: SparkSession, root: str, max_files: int | None = None, state: str | None = None) -> DataFrame:
-    """Newest value of every cell kept current as puts arrive."""
-    sink = _run(spark, root, "cell_puts", "cell-latest", newest_cells_delta, max_files, state)
-    return newest(spark, sink, CELL, "version").select(*COLUMNS)
+    """Newest value of every cell kept current as puts arrive, in whatever order."""
+    puts = stream_table(spark, root, "cell_puts", max_files_per_trigger=max_files)
+    newest = puts.groupBy(*CELL).agg(F.max(F.struct("version", "value")).alias("newest"))
+    return keep_current(newest, len(CELL), state or scratch_path(spark, "cell-latest")).select(*CELL, "newest.*").select(*COLUMNS)
 
 
 # ---- reference SQL (DuckDB), used by the tests ----------------------------------------

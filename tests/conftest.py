@@ -8,11 +8,6 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = [
-    "transit_lines", "traffic_lines", "term_lines", "prose_lines", "lexicon", "rect_lines",
-    "purchases", "catalog", "test_items", "outfit_lines", "cell_puts",
-]
-
 
 @pytest.fixture(scope="session")
 def data_root() -> str:

@@ -11,7 +11,6 @@ from batchlens.plans import cells as C
 from batchlens.plans import traffic as R
 from batchlens.plans import transit as T
 from batchlens.plans import words as Wd
-from batchlens.sources.tables import stream_table
 from batchlens.streaming import incremental as I
 from batchlens.streaming import jobs as J
 from oracle import assert_same_rows
@@ -56,34 +55,45 @@ def arriving(odd, out_dir):
 
 def test_restart_neither_loses_nor_double_counts(spark, odd, out_dir, arriving):
     folder, pieces = arriving
-    sink, ckpt, bad = f"{out_dir}/sink", f"{out_dir}/ckpt", f"{out_dir}/bad"
+    run = lambda: J.transit_class_day_count_stream(spark, f"{out_dir}/in", max_files=1, state=f"{out_dir}/state")
     for i in range(2):
         pq.write_table(pieces[i], f"{folder}/part-{i}.parquet")
-    source = lambda: stream_table(spark, f"{out_dir}/in", "transit_lines", max_files_per_trigger=1)
-    I.run_to_end(source(), J.swipe_counts_delta, sink, ckpt, bad)
+    early = run().agg({"n": "sum"}).first()[0]
     pq.write_table(pieces[2], f"{folder}/part-2.parquet")
-    I.run_to_end(source(), J.swipe_counts_delta, sink, ckpt, bad)
-    I.run_to_end(source(), J.swipe_counts_delta, sink, ckpt, bad)
-    got = I.summed(spark, sink, ["class_tag", "day_key"], ["n"])
-    assert_same_rows(got, odd, T.ALL_CLASS_DAY_COUNT_SQL)
-    assert spark.read.parquet(sink).select("batch_id").distinct().count() == 3
-    rejects = I.rejected(spark, bad)
+    assert run().agg({"n": "sum"}).first()[0] > early
+    assert_same_rows(run(), odd, T.ALL_CLASS_DAY_COUNT_SQL)
+    rejects = spark.read.parquet(f"{out_dir}/state/quarantine")
     assert rejects.count() == T.parse_swipes(spark.read.parquet(f"{odd}/transit_lines.parquet")).rejects.count()
 
 
-def test_replayed_batch_counts_once(spark, odd, out_dir):
-    lines = spark.read.parquet(f"{odd}/transit_lines.parquet")
-    sink = f"{out_dir}/sink"
-    write = I.batch_writer(J.swipe_counts_delta, sink, None)
-    write(lines, 0)
-    write(lines, 0)
-    assert_same_rows(I.summed(spark, sink, ["class_tag", "day_key"], ["n"]), odd, T.ALL_CLASS_DAY_COUNT_SQL)
+def test_batch_that_never_finished_counts_once(spark, odd, out_dir, arriving):
+    """Without the note that the last batch is done, the stream must run it again."""
+    folder, pieces = arriving
+    run = lambda: J.transit_class_day_count_stream(spark, f"{out_dir}/in", max_files=1, state=f"{out_dir}/state")
+    for i, piece in enumerate(pieces):
+        pq.write_table(piece, f"{folder}/part-{i}.parquet")
+    run()
+    for name in ("2", ".2.crc"):
+        os.remove(f"{out_dir}/state/current/commits/{name}")
+    assert_same_rows(run(), odd, T.ALL_CLASS_DAY_COUNT_SQL)
 
 
-def test_job_called_again_goes_on_where_it_stopped(spark, odd, out_dir, arriving):
+def test_current_table_is_read_without_the_job(spark, odd, out_dir, arriving):
     folder, pieces = arriving
     for i, piece in enumerate(pieces):
         pq.write_table(piece, f"{folder}/part-{i}.parquet")
         got = J.transit_class_day_count_stream(spark, f"{out_dir}/in", state=f"{out_dir}/state")
+        plain = spark.read.format("statestore").load(f"{out_dir}/state/current").select("key.class_tag", "key.day_key", "value.count")
+        _same(plain, got)
+        _same(I.read_current(spark, f"{out_dir}/state/current", got.schema, 2), got)
     assert_same_rows(got, odd, T.ALL_CLASS_DAY_COUNT_SQL)
-    assert spark.read.parquet(f"{out_dir}/state/result").select("batch_id").distinct().count() == 3
+
+
+def test_older_puts_change_no_newer_cell(spark, odd, out_dir):
+    puts = pq.read_table(f"{odd}/cell_puts.parquet").sort_by([("version", "descending")])
+    folder = f"{out_dir}/in/cell_puts.parquet"
+    os.makedirs(folder)
+    for i in range(2):
+        pq.write_table(puts.slice(i * puts.num_rows // 2, puts.num_rows // 2 + 1), f"{folder}/part-{i}.parquet")
+        got = J.cell_latest_stream(spark, f"{out_dir}/in", state=f"{out_dir}/state")
+    assert_same_rows(got, odd, C.CELL_LATEST_SQL)
