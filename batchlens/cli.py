@@ -16,14 +16,14 @@ import argparse
 import inspect
 from collections.abc import Callable
 
-from batchlens.plans import baskets, cells, files, forecast, new_words, outfit_model, recommender_quality, retail, shapes, terms, traffic, transit, words
+from batchlens.plans import baskets, cell_state, cells, files, forecast, new_words, outfit_model, recommender_quality, retail, shapes, terms, traffic, transit, words
 from batchlens.session import build_session
 from batchlens.sources.tables import table_path
 from batchlens.sources.text import load_logs
 from batchlens.streaming import jobs as stream_jobs
 
 MODULES = [
-    transit, forecast, traffic, terms, words, new_words, shapes, retail, recommender_quality, baskets, outfit_model, cells, files, stream_jobs,
+    transit, forecast, traffic, terms, words, new_words, shapes, retail, recommender_quality, baskets, outfit_model, cells, cell_state, files, stream_jobs,
 ]
 
 

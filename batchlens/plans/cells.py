@@ -96,33 +96,6 @@ def merge_into_state(state: DataFrame | None, batch: DataFrame) -> DataFrame:
     return latest_cells(merged)
 
 
-def upsert_by_day(cells: DataFrame, state_root: str) -> str:
-    """Merge ``cells`` into a current-state table one UTC day of ``version`` at a time, in day order.
-
-    After each batch the whole current state is written as a new version
-    ``<state_root>/batch=<day>``; the last one is returned.  Re-merging a batch
-    changes nothing and an older batch never overwrites newer values, because
-    the merge keeps the largest version per cell.  The puts are first staged
-    partitioned by day, so each batch reads only its own day's files.
-    """
-    spark = cells.sparkSession
-    staged_path = scratch_path(spark, "puts-by-day")
-    by_day = cells.select(*COLUMNS).withColumn("day", F.floor(F.col("version") / MS_PER_DAY))
-    # Range-partitioning on (day, version) gives each task a few consecutive days, so it
-    # writes a few files instead of one per day, and still splits a busy day over tasks.
-    by_day.repartitionByRange("day", "version").write.partitionBy("day").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    days = [r.day for r in staged.select("day").distinct().orderBy("day").collect()]
-    state: DataFrame | None = None
-    current = ""
-    for day in days:
-        batch = staged.where(F.col("day") == day)
-        current = f"{state_root}/batch={day}"
-        merge_into_state(state, batch).write.parquet(current)
-        state = spark.read.schema(CELL_SCHEMA).parquet(current)
-    return current
-
-
 # ---- queries -------------------------------------------------------------------------
 
 
@@ -154,12 +127,6 @@ def cell_family_wide_view(spark: SparkSession, root: str, family: str = "info")
     return family_view(read_table(spark, root, "cell_puts"), family)
 
 
-def cell_upsert_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the puts day by day into a current-state table and return the final state."""
-    final = upsert_by_day(read_table(spark, root, "cell_puts"), scratch_path(spark, "cell-state"))
-    return spark.read.schema(CELL_SCHEMA).parquet(final)
-
-
 # ---- reference SQL (DuckDB), used by the tests ----------------------------------------
 
 LATEST_CELLS_SQL = """

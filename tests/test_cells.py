@@ -67,8 +67,3 @@ def test_query_matches_reference_sql(spark, sf, query, sql):
 @pytest.mark.parametrize("query,sql", QUERIES, ids=[q.__name__ for q, _ in QUERIES])
 def test_query_matches_reference_sql_on_odd_rows(spark, odd, query, sql):
     assert_same_rows(query(spark, odd), odd, sql)
-
-
-def test_upsert_by_day_ends_at_latest(spark, data_root):
-    small = f"{data_root}/sf0.001"
-    assert_same_rows(C.cell_upsert_merge(spark, small), small, C.CELL_LATEST_SQL)
