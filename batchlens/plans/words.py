@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.functions.segment import load_lexicon, segment_words, split_without_lexicon
+from batchlens.functions.segment import best_split, load_lexicon, segment_words, split_without_lexicon
 from batchlens.operators.approx import frequent_items
 from batchlens.operators.relational import count_by_key, top_k
 from batchlens.sources.tables import read_table
@@ -58,6 +58,18 @@ def segment_text(spark: SparkSession, root: str) -> DataFrame:
     return corpus_words(spark, root).select("seq", "pos", "word")
 
 
+def segment_text_best_split(spark: SparkSession, root: str) -> DataFrame:
+    """As :func:`segment_text`, but where lexicon words overlap, all splits of the text are weighed."""
+    lines, lexicon = read_table(spark, root, "prose_lines"), read_table(spark, root, "lexicon")
+    words = segment_words(spark, F.col("line"), load_lexicon(lexicon), best_split)
+    return exploded(lines.withColumn("words", words)).select("seq", "pos", "word")
+
+
+def write_best_split_word_count(spark: SparkSession, root: str, out: str, mode: str = "error") -> None:
+    """Write ``word<TAB>n`` lines in word order, from the best split of each line."""
+    write_delimited(count_words(segment_text_best_split(spark, root)), out, ["word", "n"], "word", mode=mode)
+
+
 def word_count_by_file(spark: SparkSession, root: str) -> DataFrame:
     """Occurrences of every word per source file."""
     return count_by_key(corpus_words(spark, root), ["src", "word"])

@@ -6,7 +6,7 @@ import os
 
 from batchlens.cli import main
 from batchlens.plans import transit as T
-from batchlens.sources.text import load_logs
+from batchlens.sources.text import load_logs, load_mixed_charsets
 
 # Made-up log files: plain ones, and one stored as parts that sort differently by name and by number.
 FILES = {
@@ -48,3 +48,20 @@ def test_job_starts_from_raw_files(spark, odd, out_dir, monkeypatch):
     assert main(["load", "transit_lines", "--root", f"{out_dir}/tables", "--files", f"{out_dir}/logs"]) == 0
     got, want = (T.transit_all_class_day_count(spark, root).collect() for root in (f"{out_dir}/tables", odd))
     assert sorted(got) == sorted(want)
+
+
+def test_files_in_different_charsets(spark, out_dir):
+    """Made-up logs: plain, UTF-8, GBK, and one that is neither."""
+    text = "第一行\n\n  第三行 x,y\t\n镕 ＡＢ\r\n"
+    files = {"logs/ascii.txt": b"a,b\n\nc", "logs/utf8.txt": text.encode(), "old/gbk.txt": text.encode("gb18030"), "old/bad.txt": b"ok\n\xff\xff\n"}
+    for name, data in files.items():
+        os.makedirs(os.path.dirname(f"{out_dir}/in/{name}"), exist_ok=True)
+        with open(f"{out_dir}/in/{name}", "wb") as f:
+            f.write(data)
+    loaded = load_mixed_charsets(spark, f"{out_dir}/in", f"{out_dir}/in")
+    rows = sorted(map(tuple, loaded.rows.collect()))
+    lines = text.split("\n")[:-1]
+    want = [("logs/ascii.txt", i + 1, "UTF-8", x) for i, x in enumerate(["a,b", "", "c"])]
+    want += [(src, i + 1, charset, x) for src, charset in (("logs/utf8.txt", "UTF-8"), ("old/gbk.txt", "GB18030")) for i, x in enumerate(lines)]
+    assert rows == sorted(want)
+    assert [tuple(r) for r in loaded.rejects.collect()] == [("old/bad.txt", 2, "neither UTF-8 nor GB18030")]

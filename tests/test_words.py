@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from batchlens.functions.segment import Lexicon, load_lexicon, segment
+from batchlens.functions.segment import Lexicon, PackedWords, best_split, load_lexicon, segment, segment_lines
 from batchlens.plans import words as Wd
 from batchlens.sources.tables import read_table
 from oracle import assert_same_rows
@@ -144,3 +145,47 @@ def test_segmentation_runs_where_workers_cannot_import_the_package(data_root, tm
     )
     assert done.returncode == 0, done.stderr[-2000:]
     assert "WORDS" in done.stdout and "HEAVY" in done.stdout
+
+
+def splits(text: str, words: frozenset[str]):
+    """All ways to cut a text into dictionary words and single characters."""
+    if not text:
+        yield []
+    for n in range(1, len(text) + 1):
+        if n == 1 or text[:n] in words:
+            for rest in splits(text[n:], words):
+                yield [text[:n], *rest]
+
+
+def test_packed_segmentation_of_random_texts():
+    """Longest matching equals the plain scan, and the best split is the best of all."""
+    rng = random.Random(6)
+    for _ in range(300):
+        words = frozenset("".join(rng.choices("天地人", k=rng.randint(1, 4))) for _ in range(rng.randint(0, 9)))
+        lexicon = Lexicon(words, frozenset(rng.sample(sorted(words), len(words) // 4)) | {"地"}, max(map(len, words), default=1))
+        lines = ["".join(rng.choices("天地人天地人，a ", k=rng.randint(0, 12))) for _ in range(5)] + [None, ""]
+        packed = PackedWords(words)
+        assert segment_lines(lines, packed, lexicon.stops) == [segment(line, lexicon) for line in lines]
+        text = "".join(rng.choices("天地人", k=rng.randint(1, 9)))
+        order = lambda split: (sum(len(w) == 1 for w in split), len(split), [-len(w) for w in reversed(split)])
+        assert segment_lines([text], packed, frozenset(), best_split) == [min(splits(text, words), key=order)]
+
+
+def test_best_split_of_overlapping_words(spark, odd, out_dir):
+    """Made-up and well-known ambiguous sentences."""
+    words = "研究 研究生 生命 起源 结婚 和尚 尚未 结合 合成 分子 成分 大学 大学生 生活 学生 乒乓球 球拍 拍卖 卖完".split()
+    cut = lambda text: segment_lines([text], PackedWords(words), frozenset(), best_split)[0]
+    assert cut("研究生命起源") == ["研究", "生命", "起源"]
+    assert cut("结婚和尚未结婚") == ["结婚", "和", "尚未", "结婚"]
+    assert cut("大学生活") == ["大学", "生活"]
+    assert cut("乒乓球拍卖完") == ["乒乓球", "拍", "卖完"]
+    Wd.write_best_split_word_count(spark, odd, f"{out_dir}/counts")
+    counts = spark.read.csv(f"{out_dir}/counts", sep="\t", schema="word string, n long", quote="")
+    assert counts.agg(F.sum("n")).first()[0] == Wd.segment_text_best_split(spark, odd).count()
+
+
+def test_dictionary_of_a_million_words():
+    words = [chr(0x4E00 + i % 997) + chr(0x4E00 + i // 997 % 991) + chr(0x4E00 + i // 988027) for i in range(1_000_000)]
+    packed = PackedWords(words)
+    assert packed.first.nbytes + packed.second.nbytes == 16_000_000
+    assert segment_lines([words[5] + words[999_999] + "山"], packed, frozenset()) == [[words[5], words[999_999], "山"]]
