@@ -23,12 +23,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.plans.cells import CELL, CELL_SCHEMA, COLUMNS, MS_PER_DAY, latest_cells
+from batchlens.operators.relational import first_per_key
+from batchlens.plans.cells import CELL, CELL_SCHEMA, COLUMNS, MS_PER_DAY
 from batchlens.session import scratch_path
 from batchlens.sources.tables import read_table
 
 #: Buckets of a new table.  Choose so many that one bucket's cells fit into a task.
-BUCKETS = 16
+BUCKETS = 8
 #: Bytes of a row group, the unit that a fetch can skip.
 ROW_GROUP_BYTES = 8 << 20
 
@@ -74,12 +75,13 @@ class CellState:
         touched = self.buckets_of(puts) if touched is None else touched
         if not touched:
             return []
-        merged = latest_cells(self.read(touched).unionByName(puts.select(*COLUMNS)))
         name = F.concat(bucket_of(F.col("row_key"), self.buckets).cast("string"), F.lit(f"-of-{self.buckets}"))
+        both = self.read(touched).unionByName(puts.select(*COLUMNS)).withColumn("bucket", name)
+        merged = first_per_key(both.repartition(len(touched), "bucket"), ["bucket", *CELL], F.desc("version"))  # one shuffle for both, sorted by row key
         folder = f"{self.table}/generation={self.generation + 1}"
         (
-            merged.withColumn("bucket", name).repartition("bucket").sortWithinPartitions("bucket", *CELL)
-            .write.partitionBy("bucket").option("parquet.bloom.filter.enabled#row_key", "true")
+            merged.write.partitionBy("bucket")
+            .option("parquet.bloom.filter.enabled#row_key", "true").option("parquet.bloom.filter.adaptive.enabled", "true")
             .option("parquet.block.size", ROW_GROUP_BYTES).option("maxRecordsPerFile", 0).parquet(folder)
         )
         self.generation += 1

@@ -161,23 +161,28 @@ def ordered_members(members: DataFrame) -> DataFrame:
     return members.withColumn("member_order", (line + within).cast("decimal(38,0)"))
 
 
-def companion_line_members(companion_rows: DataFrame, members: DataFrame) -> DataFrame:
-    """``probe, seq, item_id, member_order``: every member of every line holding a companion."""
+def companion_items(bought: DataFrame, members: DataFrame, max_items: int | None = None) -> DataFrame:
+    """``companion, item_id, member_order``: the items of all lines that hold a companion, each at its first place.
+
+    The list is made once for each ``companion`` in ``bought``, however many probes share it, and cut after its
+    first ``max_items`` items.
+    """
     ordered = ordered_members(members)
-    hits = (
-        companion_rows.select("probe", F.col("companion").alias("item_id"))
-        .distinct()
-        .join(ordered.select("item_id", "seq"), "item_id")
-        .select("probe", "seq")
-        .distinct()
-    )
-    return hits.join(ordered.select("seq", "item_id", "member_order"), "seq")
+    lines = bought.select("companion").distinct().join(ordered.select(F.col("item_id").alias("companion"), "seq"), "companion").distinct()
+    items = lines.join(ordered.select("seq", "item_id", "member_order"), "seq").groupBy("companion", "item_id").agg(F.min("member_order").alias("member_order"))
+    return items if max_items is None else first_n_per_key(items, "companion", "member_order", max_items)
 
 
-def ranked_recommendations(companion_rows: DataFrame, members: DataFrame) -> DataFrame:
-    """``probe, item_id, rank``: members of lines holding a companion, first occurrences in member order."""
-    candidates = companion_line_members(companion_rows, members)
-    return ordered_union(candidates, ["probe"], "item_id", ["member_order"])
+def ranked_recommendations(companion_rows: DataFrame, members: DataFrame, max_items: int | None = None) -> DataFrame:
+    """``probe, item_id, rank``: members of lines holding a companion, first occurrences in member order.
+
+    With ``max_items``, only that many first items of each probe are looked for.  They are among the first of its
+    companions' lists, so the rest of those lists is never joined.
+    """
+    pairs = companion_rows.select("probe", "companion").distinct()
+    candidates = pairs.join(companion_items(pairs, members, max_items), "companion")
+    ranked = ordered_union(candidates, ["probe"], "item_id", ["member_order"])
+    return ranked if max_items is None else ranked.where(F.col("rank") <= max_items)
 
 
 def item_lists(ranked: DataFrame) -> DataFrame:
@@ -187,14 +192,14 @@ def item_lists(ranked: DataFrame) -> DataFrame:
 
 
 def recommend(
-    pairs: DataFrame, purchases: DataFrame, members: DataFrame, max_buyers: int = MAX_BUYERS
+    pairs: DataFrame, purchases: DataFrame, members: DataFrame, max_buyers: int = MAX_BUYERS, max_items: int | None = None
 ) -> DataFrame:
-    """For ``pairs(seq, label, probe)`` add ``items``: the recommendation for the probe.
+    """For ``pairs(seq, label, probe)`` add ``items``: the recommendation for the probe, or its first ``max_items``.
 
     Labels without any recommendation keep an empty list.
     """
     probes = pairs.select("probe").distinct()
-    lists = item_lists(ranked_recommendations(companions(probes, purchases, max_buyers), ordered_members(members)))
+    lists = item_lists(ranked_recommendations(companions(probes, purchases, max_buyers), members, max_items))
     joined = pairs.join(lists, "probe", "left")
     return joined.withColumn("items", F.coalesce(F.col("items"), F.array().cast("array<string>")))
 
@@ -307,11 +312,11 @@ def recommended_items_ranked(spark: SparkSession, root: str) -> DataFrame:
     return ranked_recommendations(companions(_probes(tests), purchases), parse_outfits(lines))
 
 
-def outfit_recommendation(spark: SparkSession, root: str) -> DataFrame:
+def outfit_recommendation(spark: SparkSession, root: str, max_items: int | None = None) -> DataFrame:
     """One row per test row: ``seq, label, items`` recommended for the item itself."""
     tests, purchases, lines = _tables(spark, root, "test_items", "purchases", "outfit_lines")
     pairs = tests.select("seq", F.col("item_id").alias("label"), F.col("item_id").alias("probe"))
-    return recommend(pairs, purchases, parse_outfits(lines)).select("seq", "label", "items")
+    return recommend(pairs, purchases, parse_outfits(lines), max_items=max_items).select("seq", "label", "items")
 
 
 def write_outfit_recommendation(spark: SparkSession, root: str, out: str, mode: str = "error") -> None:
@@ -319,11 +324,11 @@ def write_outfit_recommendation(spark: SparkSession, root: str, out: str, mode:
     write_item_lists(outfit_recommendation(spark, root), out, "label", "items", "seq", mode=mode)
 
 
-def outfit_recommendation_with_fallback(spark: SparkSession, root: str) -> DataFrame:
+def outfit_recommendation_with_fallback(spark: SparkSession, root: str, max_items: int | None = None) -> DataFrame:
     """Recommendations through a bought substitute when the test item was never bought."""
     tests, catalog, purchases, lines = _tables(spark, root, "test_items", "catalog", "purchases", "outfit_lines")
     pairs = substitute_cold_items(tests, catalog, purchases).select("seq", "label", "probe")
-    return recommend(pairs, purchases, parse_outfits(lines)).select("seq", "label", "probe", "items")
+    return recommend(pairs, purchases, parse_outfits(lines), max_items=max_items).select("seq", "label", "probe", "items")
 
 
 def write_outfit_recommendation_with_fallback(spark: SparkSession, root: str, out: str, mode: str = "error") -> None:

@@ -166,3 +166,18 @@ def test_recommendation_lists_have_no_repeats_and_dense_ranks(spark, sf):
         items = [r.item_id for r in rows]
         assert len(items) == len(set(items))
         assert sorted(r.rank for r in rows) == list(range(1, len(rows) + 1))
+
+
+def test_limited_lists_are_the_start_of_the_full_ones(spark, odd):
+    full = {r.seq: r["items"] for r in RT.outfit_recommendation(spark, odd).collect()}
+    assert max(map(len, full.values())) > 7
+    for most in (1, 7):
+        assert {r.seq: r["items"] for r in RT.outfit_recommendation(spark, odd, max_items=most).collect()} == {seq: items[:most] for seq, items in full.items()}
+
+
+def test_companion_shared_by_probes_has_one_list(spark):
+    """Made-up sets: a companion in two lines, one of which repeats an item."""
+    lines = spark.createDataFrame([(1, "s1 a,b;c"), (2, "s2 b;d,a"), (3, "s3 e")], "seq long, line string")
+    bought = spark.createDataFrame([("p", "b"), ("q", "b"), ("q", "none")], "probe string, companion string")
+    rows = RT.companion_items(bought, RT.parse_outfits(lines)).orderBy("member_order").collect()
+    assert [(r.companion, r.item_id) for r in rows] == [("b", "a"), ("b", "b"), ("b", "c"), ("b", "d")]
