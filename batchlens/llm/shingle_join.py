@@ -21,7 +21,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchlens.llm.arrow_text import give_back_memory, groups, mix, shingle_sets
@@ -171,14 +171,14 @@ def similar_text_components(docs: DataFrame, percent: int = 90, length: int = 3)
 
     linkable = sketched.where("doc_id is not null and n_shingles > 0")
     sets = linkable.groupBy(*same).agg(F.min("doc_id").alias("first_id"))
-    parts = (
-        linkable.join(sets, same).where("doc_id = first_id")
-        .select("doc_id", F.explode("parts").alias("part"))
-    )
-    part_path = scratch_path(spark, "shared-parts")
-    parts.groupBy("part").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last")).where("centre < last").select("part", "centre").write.parquet(part_path)
-    shared = spark.read.parquet(part_path)  # few parts are shared, and their stored size decides how they are joined
-    ties = parts.join(shared, "part").where("doc_id > centre").select("doc_id", "centre")
+    # Copies of a set have nothing to add.  Their ids are stored, so that Spark knows how few they are and sends them
+    # to the sketches instead of shuffling those.
+    copy_path = scratch_path(spark, "copied-sets")
+    linkable.drop("parts").join(sets, same).where("doc_id > first_id").select("doc_id", *same).distinct().write.parquet(copy_path)
+    parts = linkable.join(spark.read.parquet(copy_path), ["doc_id", *same], "left_anti").select("doc_id", F.explode("parts").alias("part"))
+    # Keys are most of what moves, so they move once: sorted by part, each row finds the first set beside it.
+    centre = F.min("doc_id").over(Window.partitionBy("part"))
+    ties = parts.withColumn("centre", centre).where("doc_id > centre").select("doc_id", "centre").distinct()
     families = edge_components(ties, "doc_id", "centre")
 
     weights = linkable.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("weight")).groupBy("node").agg(F.max("weight").alias("weight"))
