@@ -183,6 +183,9 @@ def similar_text_components(docs: DataFrame, percent: int = 90, length: int = 3)
 
     weights = linkable.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("weight")).groupBy("node").agg(F.max("weight").alias("weight"))
     cells = into_cells(families.join(weights, "node").select(F.col("node").alias("id"), F.col("component").alias("family"), "weight"), BLOCK_SHINGLES)
+    cell_path = scratch_path(spark, "family-cells")
+    cells.write.parquet(cell_path)  # as with the copies: few texts have a family, and only those should move
+    cells = spark.read.parquet(cell_path)
     compared = (
         texts.join(cells.withColumnRenamed("id", "doc_id"), "doc_id")
         .select("doc_id", "text", "family", "blocks", "block", "low", "high")
