@@ -9,9 +9,12 @@ sketches must agree in a whole part: joining on single parts finds every such
 pair.  D depends on size, so the join runs in bands of sizes; a set also takes
 part in the bands above its own whose smallest sets it may link with.
 
-The steps: equal sets become one; parts shared by several sets tie them to
-families; inside a family, sketches rule out most pairs and the shingle sets
-themselves decide.  A pair that could only link texts already known to be
+The steps: equal sets become one; the sets that share a part with the same
+smallest set meet there, and their whole sketches rule out most pairs; what may
+still be linked forms families, inside which the shingle sets themselves
+decide.  Families thus follow from whole sketches: a passage that many texts
+share, or a part with few shingles, brings texts together but ties no family.
+A pair that could only link texts already known to be
 connected is not looked at, since the result states components, not pairs.
 """
 
@@ -31,10 +34,12 @@ from batchlens.session import scratch_path
 from batchlens.sources.tables import read_table
 
 #: From this similarity on, in percent, parts hold enough shingles to tell texts apart.  Below it, bands are
-#: narrower and more parts may be left out; otherwise unrelated texts would often share a part.
+#: narrower and more parts may be left out; otherwise unrelated texts would often meet.
 CLOSE_PERCENT = 88
 #: Shingles held by one block of a family; two blocks meet in one task.
 BLOCK_SHINGLES = 2_000_000
+#: Shingles behind one block of sketches, which take one or two bits for each.
+BLOCK_SKETCHED = 16_000_000
 #: Parts with fewer shingles than this say little and are left out where spare parts allow it.
 FEW_SHINGLES = 4
 #: 64-bit words of the sketch that rules out pairs inside a family.
@@ -43,7 +48,7 @@ FILTER_WORDS = 32
 
 def band_edges(percent: int, largest: int = 1 << 40) -> np.ndarray:
     """Smallest set size of each band; sets below the first edge link only if they are equal."""
-    factor = 1.5 if percent >= CLOSE_PERCENT else 1.2
+    factor = 1.5 if percent >= CLOSE_PERCENT else 1.35
     edge = (100 + percent) // (2 * (100 - percent)) + 1 if percent < 100 else largest
     edges = [edge]
     while edges[-1] < largest:
@@ -63,6 +68,16 @@ def parity_words(hashes: np.ndarray, words: int) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.uint64)
 
 
+def whole_sketch(hashes: np.ndarray) -> np.ndarray:
+    """A parity sketch with at least one bit for each shingle; its length is a power of two, so that it can be folded."""
+    return parity_words(hashes, 1 << max(0, (len(hashes) - 1) // 64).bit_length())
+
+
+def folded(sketch: np.ndarray, words: int) -> np.ndarray:
+    """The sketch that the same set has at a smaller length."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, words), axis=0)
+
+
 def part_keys(hashes: np.ndarray, percent: int, edges: np.ndarray) -> np.ndarray:
     """The join keys of a set, given as sorted hashes: its sketch's parts in the band of each size it may link with.
 
@@ -95,25 +110,68 @@ def _sketch(percent: int, length: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         give_back_memory()
         for batch in batches:
-            sizes, one, two, keys = [], [], [], []
+            sizes, one, two, keys, sketches = [], [], [], [], []
             for hashes in shingle_sets(batch.column("text"), length):
                 sizes.append(len(hashes))
                 one.append(np.bitwise_xor.reduce(mix(hashes), initial=np.uint64(0)))
                 two.append(np.add.reduce(hashes, initial=np.uint64(0)))
                 keys.append(part_keys(hashes, percent, edges).view(np.int64))
+                sketches.append(whole_sketch(hashes).tobytes())
             ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"), pa.array(sizes, pa.int64()),
                     pa.array(np.array(one, np.uint64).view(np.int64)), pa.array(np.array(two, np.uint64).view(np.int64)),
-                    pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int64), *keys])),
+                    pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int64), *keys])), pa.array(sketches, pa.binary()),
                 ],
-                ["doc_id", "n_shingles", "set_one", "set_two", "parts"],
+                ["doc_id", "n_shingles", "set_one", "set_two", "parts", "sketch"],
             )
 
     return run
 
 
+def may_link(sizes: np.ndarray, sketches: list[np.ndarray], percent: int, blocks: np.ndarray | None = None) -> np.ndarray:
+    """The smallest position that each set may be connected to, as far as sketches tell; no similar pair is ruled out.
+
+    With blocks, only sets of different blocks are compared.
+    """
+    lengths = np.array([len(s) for s in sketches])
+    roots = np.arange(len(sizes))
+    for words in np.unique(lengths):
+        at = np.flatnonzero(lengths >= words)
+        at = at[np.argsort(lengths[at], kind="stable")]  # those of this length first; each meets all after it
+        rows = np.stack([folded(sketches[i], words) for i in at])
+        size, block = sizes[at], None if blocks is None else blocks[at]
+        for k in range(min(int((lengths == words).sum()), len(at) - 1)):
+            later = size[k + 1 :]
+            may = np.minimum(later, size[k]) * 100 >= percent * np.maximum(later, size[k])
+            may &= roots[at[k + 1 :]] != roots[at[k]]
+            if block is not None:
+                may &= block[k + 1 :] != block[k]
+            near = np.flatnonzero(may) + k + 1
+            apart = np.bitwise_count(rows[near] ^ rows[k]).sum(1, dtype=np.int64)
+            near = near[apart * (100 + percent) <= (100 - percent) * (size[near] + size[k])]
+            if len(near):
+                joined = np.unique(np.append(roots[at[near]], roots[at[k]]))
+                roots[np.isin(roots, joined)] = joined[0]
+    return roots
+
+
+def _possible_links(percent: int):
+    """Tie the members of each cell whose sketches allow a link."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in groups(batches, ["family", "low", "high"]):
+            ids = rows.column("doc_id").to_numpy()
+            sketches = [np.frombuffer(s, np.uint64) for s in rows.column("sketch").to_pylist()]
+            across = rows.column("low")[0].as_py() != rows.column("high")[0].as_py()
+            roots = ids[may_link(rows.column("n_shingles").to_numpy(), sketches, percent, rows.column("block").to_numpy() if across else None)]
+            tied = ids != roots
+            yield pa.RecordBatch.from_arrays([pa.array(ids[tied]), pa.array(roots[tied])], ["doc_id", "other"])
+
+    return run
+
+
 def _links(percent: int, length: int):
     """Link the members of each cell; returns each member with the smallest member found connected to it."""
 
@@ -164,7 +222,7 @@ def similar_text_components(docs: DataFrame, percent: int = 90, length: int = 3)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     path = scratch_path(spark, "shingle-sketches")
     texts.mapInArrow(
-        _sketch(percent, length), "doc_id long, n_shingles long, set_one long, set_two long, parts array<long>"
+        _sketch(percent, length), "doc_id long, n_shingles long, set_one long, set_two long, parts array<long>, sketch binary"
     ).write.parquet(path)
     sketched = spark.read.parquet(path)
     same = ["n_shingles", "set_one", "set_two"]
@@ -174,14 +232,24 @@ def similar_text_components(docs: DataFrame, percent: int = 90, length: int = 3)
     # Copies of a set have nothing to add.  Their ids are stored, so that Spark knows how few they are and sends them
     # to the sketches instead of shuffling those.
     copy_path = scratch_path(spark, "copied-sets")
-    linkable.drop("parts").join(sets, same).where("doc_id > first_id").select("doc_id", *same).distinct().write.parquet(copy_path)
+    linkable.drop("parts", "sketch").join(sets, same).where("doc_id > first_id").select("doc_id", *same).distinct().write.parquet(copy_path)
     parts = linkable.join(spark.read.parquet(copy_path), ["doc_id", *same], "left_anti").select("doc_id", F.explode("parts").alias("part"))
     # Keys are most of what moves, so they move once: sorted by part, each row finds the first set beside it.
     centre = F.min("doc_id").over(Window.partitionBy("part"))
-    ties = parts.withColumn("centre", centre).where("doc_id > centre").select("doc_id", "centre").distinct()
-    families = edge_components(ties, "doc_id", "centre")
-
+    tie_path = scratch_path(spark, "shared-parts")
+    parts.withColumn("centre", centre).where("doc_id > centre").select("doc_id", "centre").distinct().write.parquet(tie_path)
+    ties = spark.read.parquet(tie_path)
+    met = ties.union(ties.select("centre", "centre").distinct()).toDF("node", "family")
     weights = linkable.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("weight")).groupBy("node").agg(F.max("weight").alias("weight"))
+    meetings = into_cells(met.join(weights, "node").withColumnRenamed("node", "id"), BLOCK_SKETCHED)
+    possible = (
+        linkable.select("doc_id", "n_shingles", "sketch").join(meetings.withColumnRenamed("id", "doc_id"), "doc_id")
+        .select("doc_id", "n_shingles", "sketch", "family", "block", "low", "high")
+        .repartition("family", "low", "high").sortWithinPartitions("family", "low", "high")
+        .mapInArrow(_possible_links(percent), "doc_id long, other long")
+    )
+    families = edge_components(possible, "doc_id", "other")
+
     cells = into_cells(families.join(weights, "node").select(F.col("node").alias("id"), F.col("component").alias("family"), "weight"), BLOCK_SHINGLES)
     cell_path = scratch_path(spark, "family-cells")
     cells.write.parquet(cell_path)  # as with the copies: few texts have a family, and only those should move
@@ -202,7 +270,7 @@ def similar_text_components(docs: DataFrame, percent: int = 90, length: int = 3)
     labels = sets.join(roots.withColumnRenamed("node", "first_id"), "first_id", "left").select(
         *same, F.coalesce("component", "first_id").alias("component_id")
     )
-    return sketched.join(labels, same, "left").select(
+    return sketched.drop("parts", "sketch").join(labels, same, "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
     )
 

@@ -47,14 +47,23 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     """Keep one row of each group of near duplicates, that with the smallest id.
 
     Near duplicates share at least four fifths of their five-word shingles.  Rows are told apart by all they
-    hold, so different texts stay even if they share an id or have none.
+    hold, so different texts stay even if they share an id or have none; of rows that are equal in all columns
+    one stays.  Texts stay where they are: only hashes of rows move, and the rows that repeat.
     """
-    rows = _with_rest(docs).withColumn("row", F.xxhash64("text", F.to_json("rest")))
+    rest = F.to_json("rest")
+    rows = _with_rest(docs).withColumns({"row": F.xxhash64("text", rest), "second_hash": F.xxhash64(rest, "text")})
     texts = rows.select(F.col("row").alias("doc_id"), "text")
-    groups = similar_text_components(texts, percent=80, length=5).select(F.col("doc_id").alias("row"), F.col("component_id").alias("group")).distinct()
+    groups = similar_text_components(texts, percent=80, length=5).select(F.col("doc_id").alias("row"), F.col("component_id").alias("group"))
     order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row")
-    first = rows.select("doc_id", "row").join(groups, "row").groupBy("group").agg(F.min(order)["row"].alias("row"))
-    return _restored(rows.join(first.select("row"), "row", "left_semi").dropDuplicates(["row"]), docs)
+    sizes = rows.groupBy("row").agg(F.min(order).alias("order"), F.count(F.lit(1)).alias("n"))
+    members = sizes.join(groups.distinct(), "row")
+    first = members.groupBy("group").agg(F.min("order")["row"].alias("first"))
+    path = scratch_path(spark, "repeated-rows")
+    members.join(first, "group").select("row", (F.col("row") == F.col("first")).alias("stays"), "n").where("n > 1 or not stays").write.parquet(path)
+    marked = spark.read.parquet(path)  # stored, so that Spark knows its size and moves it to the texts where it is small
+    single = rows.join(marked.select("row"), "row", "left_anti")
+    repeated = rows.join(marked.where("stays").select("row"), "row", "left_semi").dropDuplicates(["row", "second_hash"])
+    return _restored(single.unionByName(repeated), docs)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
