@@ -46,6 +46,7 @@ def edited(seed, words, changes):
 def test_text_components(spark, monkeypatch, block, percent, length):
     """A small block size spreads families over several tasks."""
     monkeypatch.setattr(shingle_join, "BLOCK_SHINGLES", block)
+    monkeypatch.setattr(shingle_join, "BLOCK_SKETCHED", block)
     texts = [*ODD, *(edited(s, 12 + 30 * (s // 20 % 5), s % 5) for s in range(140))]
     texts += [text(s // 9, 300 - 60 * (s % 3) + s // 20) for s in range(90)]  # some are the beginning of others
     sets = {i: shingles(t, length) for i, t in enumerate(texts)}
@@ -57,6 +58,21 @@ def test_text_components(spark, monkeypatch, block, percent, length):
     assert len(got) == docs.count() and [r.component_id for r in got if r.doc_id is None] == [None]
 
 
+def test_sketches_keep_similar_sets_together_and_others_apart():
+    """Sets of many sizes, each beside a similar one; all share one passage, as boilerplate does."""
+    rng = np.random.default_rng(5)
+    passage = rng.integers(0, 1 << 63, 40, np.uint64)
+    sets = []
+    for n in (150, 500, 511, 513, 1000, 1030, 4000):
+        one = rng.integers(0, 1 << 63, n, np.uint64)
+        sets += [np.append(passage, one), np.append(passage, one[n // 10 :])]
+    sizes, sketches = np.array([len(s) for s in sets]), [shingle_join.whole_sketch(s) for s in sets]
+    pairs = [i // 2 * 2 for i in range(len(sets))]
+    assert shingle_join.may_link(sizes, sketches, 80).tolist() == pairs
+    assert shingle_join.may_link(sizes, sketches, 80, np.arange(len(sets)) % 2).tolist() == pairs
+    assert shingle_join.may_link(sizes, sketches, 80, np.zeros(len(sets))).tolist() == list(range(len(sets)))
+
+
 def test_text_components_of_nothing(spark):
     assert shingle_join.similar_text_components(documents(spark, ODD).limit(0)).count() == 0
 
