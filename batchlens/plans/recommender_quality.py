@@ -2,8 +2,8 @@
 
 Every fifth matching set is held out: the recommender works with the others,
 and its list for an item is compared with the item's partners in the sets held
-out.  Lists are never expanded for each label; only the places of the wanted
-items in the ranked table are looked up.
+out.  Lists are never expanded: only the places of the wanted items in them and
+their lengths are kept.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.operators.materialize import checkpointed
-from batchlens.plans.retail import SUBSTITUTED_BASE_SQL, companions, parse_outfits, ranked_recommendations, substitute_cold_items
+from batchlens.plans.retail import SUBSTITUTED_BASE_SQL, companions, parse_outfits, substitute_cold_items, with_recommendations
 from batchlens.sources.tables import read_table
 
 #: Matching sets whose id ends in one of these digits are held out.
@@ -25,11 +25,18 @@ def partners(labels: DataFrame, members: DataFrame) -> DataFrame:
     return holding.join(members.select("seq", "item_id"), "seq").where("item_id != label").select("label", "item_id").distinct()
 
 
-def average_precision(truth: DataFrame, probes: DataFrame, ranked: DataFrame) -> DataFrame:
+def wanted_places(truth: DataFrame, probes: DataFrame, companion_rows: DataFrame, members: DataFrame) -> DataFrame:
+    """``probe, items, ranks, size``: where the probe's list has the truth of its labels and the labels themselves."""
+    wanted = truth.union(truth.select("label", F.col("label").alias("item_id")).distinct()).join(probes, "label")
+    return with_recommendations(wanted.groupBy("probe").agg(F.collect_set("item_id").alias("wanted")), companion_rows, members)
+
+
+def average_precision(truth: DataFrame, probes: DataFrame, ranked: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """``label, truth, recommended, hits, ap`` of the lists ``ranked(probe, item_id, rank)``.
 
     ``probes(label, probe)`` says whose list a label gets.  The label itself is
-    left out of its list, so items behind it move up by one.
+    left out of its list, so items behind it move up by one.  If ``ranked`` has
+    only the wanted places, ``sizes(probe, _size)`` tells how long the lists are.
     """
     wanted = truth.withColumn("_self", F.lit(False)).union(truth.select("label", "label", F.lit(True)).distinct())
     places = wanted.join(probes, "label").join(ranked, ["probe", "item_id"], "left")
@@ -38,7 +45,8 @@ def average_precision(truth: DataFrame, probes: DataFrame, ranked: DataFrame) ->
         F.max(F.when(F.col("_self"), F.col("rank"))).alias("_own"),
         F.array_sort(F.collect_list(F.when(~F.col("_self"), F.col("rank")))).alias("_ranks"),
     )
-    sizes = ranked.groupBy("probe").agg(F.count(F.lit(1)).alias("_size"))
+    if sizes is None:
+        sizes = ranked.groupBy("probe").agg(F.count(F.lit(1)).alias("_size"))
     place = lambda r: r - F.when(F.col("_own") < r, 1).otherwise(0)
     gains = F.transform("_ranks", lambda r, i: (i + 1) / place(r))
     return per_label.join(sizes, "probe", "left").select(
@@ -56,8 +64,10 @@ def outfit_recommendation_evaluation(spark: SparkSession, root: str, held_out: s
     members = parse_outfits(lines)
     unseen = F.col("set_id").rlike(held_out)
     probes = checkpointed(substitute_cold_items(tests, catalog, purchases).select("label", "probe").distinct())
-    ranked = checkpointed(ranked_recommendations(companions(probes, purchases), members.where(~unseen)))
-    return average_precision(partners(probes, members.where(unseen)), probes, ranked)
+    truth = checkpointed(partners(probes, members.where(unseen)))
+    found = checkpointed(wanted_places(truth, probes, companions(probes, purchases), members.where(~unseen)))
+    ranked = found.select("probe", F.explode(F.arrays_zip("items", "ranks")).alias("_at")).select("probe", F.col("_at.items").alias("item_id"), F.col("_at.ranks").alias("rank"))
+    return average_precision(truth, probes, ranked, found.select("probe", F.col("size").alias("_size")))
 
 
 def mean_average_precision(evaluation: DataFrame) -> float | None:
