@@ -36,6 +36,9 @@ HAN_CHAR_OR_LATIN_RUN = r"(\p{IsHan}|[\p{IsLatin}0-9]+)"
 # Runs of Han characters (group 1) or of Latin letters and ASCII digits (group 2).
 _RUNS = regex.compile(r"(\p{Han}+)|([\p{Latin}0-9]+)")
 
+#: Lines whose characters are looked up at once; the lookup takes many times the memory of the text.
+SLICE = 500
+
 # Functions of this module run inside Python workers; ship them by value so the
 # workers need only pandas and the regex module, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -144,6 +147,9 @@ Split = Callable[[int, list[list[int]]], list[int]]
 
 def segment_lines(lines: Iterable[str | None], packed: PackedWords, stops: frozenset[str], split: Split = longest_match) -> list[list[str]]:
     """Words of each line, in order, stop words removed; ``split`` decides how Han text is cut."""
+    lines = list(lines)
+    if len(lines) > SLICE:
+        return [words for i in range(0, len(lines), SLICE) for words in segment_lines(lines[i : i + SLICE], packed, stops, split)]
     runs = [[(m[1], m[2]) for m in _RUNS.finditer(line.lower())] if line else [] for line in lines]
     han = [h for line in runs for h, _ in line if h is not None]
     text = "".join(han)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -189,3 +190,14 @@ def test_dictionary_of_a_million_words():
     packed = PackedWords(words)
     assert packed.first.nbytes + packed.second.nbytes == 16_000_000
     assert segment_lines([words[5] + words[999_999] + "山"], packed, frozenset()) == [[words[5], words[999_999], "山"]]
+
+
+def test_memory_of_segmenting_does_not_grow_with_the_lines():
+    """Made-up lines of one stop word, so that nothing but working memory is left to measure."""
+    packed, lines = PackedWords(["研究"]), ["的" * 100] * 4000
+    tracemalloc.start()
+    try:
+        assert segment_lines(lines, packed, frozenset("的")) == [[]] * 4000
+        assert tracemalloc.get_traced_memory()[1] < 12e6
+    finally:
+        tracemalloc.stop()
