@@ -181,3 +181,21 @@ def test_companion_shared_by_probes_has_one_list(spark):
     bought = spark.createDataFrame([("p", "b"), ("q", "b"), ("q", "none")], "probe string, companion string")
     rows = RT.companion_items(bought, RT.parse_outfits(lines)).orderBy("member_order").collect()
     assert [(r.companion, r.item_id) for r in rows] == [("b", "a"), ("b", "b"), ("b", "c"), ("b", "d")]
+
+
+def _counted(df):
+    """The same rows, and how many of them have been computed so far."""
+    computed = df.sparkSession.sparkContext.accumulator(0)
+
+    def run(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    return df.mapInPandas(run, df.schema), computed
+
+
+def test_companions_are_computed_once_for_ranked_items(tables):
+    bought, computed = _counted(tables[0].sparkSession.createDataFrame([("p", "20"), ("q", "30"), ("q", "40")], "probe string, companion string"))
+    assert RT.ranked_recommendations(bought, RT.parse_outfits(tables[3])).count() == 8
+    assert computed.value == 3
