@@ -199,3 +199,11 @@ def test_companions_are_computed_once_for_ranked_items(tables):
     bought, computed = _counted(tables[0].sparkSession.createDataFrame([("p", "20"), ("q", "30"), ("q", "40")], "probe string, companion string"))
     assert RT.ranked_recommendations(bought, RT.parse_outfits(tables[3])).count() == 8
     assert computed.value == 3
+
+
+def test_substitutes_are_found_once(tables, monkeypatch):
+    tests, catalog, history, outfits = tables
+    counted, computed = _counted(tests)
+    monkeypatch.setattr(RT, "_tables", lambda *_: [counted, catalog, history, outfits])
+    assert RT.outfit_recommendation_with_fallback(tests.sparkSession, "").count() == len(TESTS)
+    assert computed.value == len(TESTS)
