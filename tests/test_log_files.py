@@ -50,6 +50,22 @@ def test_job_starts_from_raw_files(spark, odd, out_dir, monkeypatch):
     assert sorted(got) == sorted(want)
 
 
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lines_are_numbered_where_they_are_read(spark, out_dir):
+    """However large the files are, only one row for each split of a file moves."""
+    _write(out_dir)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(load_logs(spark, out_dir, out_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_files_in_different_charsets(spark, out_dir):
     """Made-up logs: plain, UTF-8, GBK, and one that is neither."""
     text = "第一行\n\n  第三行 x,y\t\n镕 ＡＢ\r\n"
