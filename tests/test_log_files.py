@@ -66,6 +66,12 @@ def test_lines_are_numbered_where_they_are_read(spark, out_dir):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_charsets_are_found_before_lines_are_read(spark, out_dir):
+    """Two scans: one counts the lines of each split, one reads them."""
+    _write(out_dir)
+    assert _plan(load_mixed_charsets(spark, out_dir, out_dir).rows).count("FileScan text") == 2
+
+
 def test_files_in_different_charsets(spark, out_dir):
     """Made-up logs: plain, UTF-8, GBK, and one that is neither."""
     text = "第一行\n\n  第三行 x,y\t\n镕 ＡＢ\r\n"
