@@ -168,6 +168,7 @@ def _possible_links(percent: int):
             roots = ids[may_link(rows.column("n_shingles").to_numpy(), sketches, percent, rows.column("block").to_numpy() if across else None)]
             tied = ids != roots
             yield pa.RecordBatch.from_arrays([pa.array(ids[tied]), pa.array(roots[tied])], ["doc_id", "other"])
+        give_back_memory()
 
     return run
 
@@ -203,6 +204,7 @@ def _links(percent: int, length: int):
                 [pa.array(ids), pa.array(ids[found.roots()]), rows.column("blocks").combine_chunks().take(pa.array(order))],
                 ["doc_id", "root", "blocks"],
             )
+        give_back_memory()
 
     return run
 
