@@ -4,7 +4,7 @@ A byte-level BPE tokenizer first splits a text into pre-tokens (contractions,
 words, numbers, other marks, white space) and then merges bytes inside each.
 Here the split is found for a whole slice of texts with array operations, the
 distinct pre-tokens come from Arrow's dictionary encoding, and only those are
-given to the tokenizer.  Which characters are letters, numbers or white space
+given to the tokenizer, many in one text where they surely come apart again.  Which characters are letters, numbers or white space
 is asked of the tokenizer itself, once per character.
 """
 
@@ -22,6 +22,8 @@ from batchlens.llm.arrow_text import encode_runs, text_slices, worker_cache
 
 #: Encoded pre-tokens that a worker remembers; when full, it starts again.
 REMEMBERED = 250_000
+#: Pre-tokens that are given to the tokenizer as one text, where that is possible.
+TOGETHER = 256
 
 LETTER, NUMBER, OTHER, SPACE, UNKNOWN = range(5)
 
@@ -41,6 +43,10 @@ class PretokenCodec:
         self.tokenizer.no_padding()
         special = [t["content"].encode() for t in parts.get("added_tokens", [])]
         self.special = re.compile(b"|".join(map(re.escape, sorted(special, key=len, reverse=True)))) if special else None
+        self.spaced = not any(b" " in s for s in special)
+        vocabulary = self.tokenizer.get_vocab()
+        self.n_bytes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        self.n_bytes[list(vocabulary.values())] = list(map(len, vocabulary))  # one sign for each byte
         self.kinds = np.full(0x110000, UNKNOWN, np.uint8)
         self.ids: dict[bytes, bytes] = {}
 
@@ -111,16 +117,40 @@ class PretokenCodec:
         starts = np.flatnonzero(begins)
         return starts, np.searchsorted(starts, offsets)
 
+    def _encode_each(self, words: list[bytes]) -> Iterator[bytes]:
+        for e in self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False):
+            yield struct.pack(f"<{len(e.ids)}I", *e.ids)
+
+    def _encode_spaced(self, words: list[bytes]) -> Iterator[bytes]:
+        """As _encode_each, for words behind a plain space: joined, they split again at those spaces.
+
+        Each word's ids are told by the bytes they stand for.
+        """
+        texts = [b"".join(words[i : i + TOGETHER]).decode() for i in range(0, len(words), TOGETHER)]
+        found = [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.concatenate([np.zeros(0, "<u4"), *found])
+        reached, wanted = np.append(0, np.cumsum(self.n_bytes[ids])), np.cumsum([0, *map(len, words)])
+        cuts = np.searchsorted(reached, wanted)
+        if reached[-1] != wanted[-1] or (reached[cuts] != wanted).any():  # a vocabulary that lacks some bytes
+            yield from self._encode_each(words)
+            return
+        data, cuts = ids.tobytes(), (4 * cuts).tolist()
+        for a, b in zip(cuts, cuts[1:]):
+            yield data[a:b]
+
     def encode(self, distinct: pa.Array) -> list[bytes]:
         """The token ids of each distinct pre-token, as little-endian unsigned 32-bit numbers."""
-        values = distinct.to_pylist()
+        values = distinct.to_numpy(zero_copy_only=False).tolist()
         known = self.ids
         new = [v for v in values if v not in known]
         if len(known) + len(new) > REMEMBERED:
             known.clear()
             new = values
-        for v, e in zip(new, self.tokenizer.encode_batch_fast([v.decode() for v in new], add_special_tokens=False)):
-            known[v] = struct.pack(f"<{len(e.ids)}I", *e.ids)
+        spaced, others = [], []
+        for v in new:
+            (spaced if self.spaced and v[:1] == b" " and v[1:].decode()[:1].strip() else others).append(v)
+        known.update(zip(spaced, self._encode_spaced(spaced)))
+        known.update(zip(others, self._encode_each(others)))
         return [known[v] for v in values]
 
     def slices(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:

@@ -33,6 +33,23 @@ def test_codec_equals_tokenizer_on_random_texts(definition):
     assert got == [e.ids for e in codec.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
+def test_words_behind_spaces_reach_the_tokenizer_together(definition):
+    """A thousand different words take a few texts, and each word still has its own ids."""
+    codec, given = PretokenCodec(definition), []
+    tokenizer = codec.tokenizer
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    codec.tokenizer = Counted()
+    words = [f" {a}{b}{c}" for a in "aéx中!" for b in ("ing", "q", "ß", "''", "<|endof") for c in map(chr, range(97, 123))] + ["  ", " \n", " ", "a", " \u3000"]
+    got = codec.encode(pa.array([w.encode() for w in words]))
+    assert [np.frombuffer(x, "<u4").tolist() for x in got] == [tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+    assert len(given) < 20
+
+
 def test_counts_on_odd_rows(spark, definition):
     docs = documents(spark, ODD)
     tokenizer = Tokenizer.from_str(definition)
