@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from batchlens.llm import packing
 from batchlens.llm.packing import pack_documents, packing_patterns, without_ids
 from batchlens.llm.pretokens import PretokenCodec
 from batchlens.llm.token_counts import read_definition, token_counts
@@ -74,6 +75,23 @@ def test_packs_hold_every_token_once(spark, definition):
     assert pack_documents(docs.limit(0), definition).count() == 0
 
 
+def test_few_texts_reach_a_worker_at_once(spark, definition, monkeypatch):
+    """Batches of texts lie outside Spark's own memory; the session's setting is as before afterwards."""
+
+    def batch_sizes(docs, *_):
+        def run(batches):
+            for b in batches:
+                yield pa.RecordBatch.from_pydict({"doc_id": pa.array([0]), "start": pa.array([0]), "length": pa.array([b.num_rows]), "ids_crc32": pa.array([0])})
+
+        return docs.mapInArrow(run, "doc_id long, start long, length long, ids_crc32 long")
+
+    monkeypatch.setattr(packing, "token_pieces", batch_sizes)
+    before = spark.conf.get(packing.ARROW_BATCH)
+    lengths = [r.length for r in packing.pack_documents(spark.range(0, 5000, 1, 1), definition, size=20_000).collect()]
+    assert sum(lengths) == 5000 and max(lengths) <= 2000
+    assert spark.conf.get(packing.ARROW_BATCH) == before
+
+
 def test_checksums_come_from_the_packed_ids(spark, definition):
     packed = pack_documents(documents(spark, ODD), definition, size=64)
     columns = [c for c in packed.columns if c != "ids"]
