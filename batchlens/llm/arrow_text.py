@@ -117,7 +117,7 @@ def shingle_sets(column: pa.Array, length: int) -> Iterator[np.ndarray]:
         data = lowered(data)
         starts, stops, first = words(data, offsets)
         codes, distinct = encode_runs(data, starts, stops)
-        hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in distinct.to_pylist()], np.uint64)
+        hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in distinct.to_numpy(zero_copy_only=False)], np.uint64)
         hashes = hashes[codes] if len(codes) else np.zeros(0, np.uint64)
         rolled = np.zeros(max(0, len(hashes) - length + 1), np.uint64)
         for k in range(length):

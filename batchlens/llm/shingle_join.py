@@ -111,11 +111,16 @@ def _sketch(percent: int, length: int):
         give_back_memory()
         for batch in batches:
             sizes, one, two, keys, sketches = [], [], [], [], []
-            for hashes in shingle_sets(batch.column("text"), length):
+            named, seen = batch.column("doc_id").is_valid().to_pylist(), set()
+            for has_id, hashes in zip(named, shingle_sets(batch.column("text"), length)):
                 sizes.append(len(hashes))
                 one.append(np.bitwise_xor.reduce(mix(hashes), initial=np.uint64(0)))
                 two.append(np.add.reduce(hashes, initial=np.uint64(0)))
-                keys.append(part_keys(hashes, percent, edges).view(np.int64))
+                same = sizes[-1], int(one[-1]), int(two[-1])
+                new = has_id and same not in seen  # copies would only repeat the keys
+                if new:
+                    seen.add(same)
+                keys.append(part_keys(hashes, percent, edges).view(np.int64) if new else np.zeros(0, np.int64))
                 sketches.append(whole_sketch(hashes).tobytes())
             ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
@@ -231,15 +236,17 @@ def similar_text_components(docs: DataFrame, percent: int = 90, length: int = 3)
 
     linkable = sketched.where("doc_id is not null and n_shingles > 0")
     sets = linkable.groupBy(*same).agg(F.min("doc_id").alias("first_id"))
-    # Copies of a set have nothing to add.  Their ids are stored, so that Spark knows how few they are and sends them
-    # to the sketches instead of shuffling those.
-    copy_path = scratch_path(spark, "copied-sets")
-    linkable.drop("parts", "sketch").join(sets, same).where("doc_id > first_id").select("doc_id", *same).distinct().write.parquet(copy_path)
-    parts = linkable.join(spark.read.parquet(copy_path), ["doc_id", *same], "left_anti").select("doc_id", F.explode("parts").alias("part"))
-    # Keys are most of what moves, so they move once: sorted by part, each row finds the first set beside it.
+    # Keys are most of what moves, so they move once: sorted by part, each row finds the first text beside it.
+    parts = linkable.select("doc_id", F.explode("parts").alias("part"))
     centre = F.min("doc_id").over(Window.partitionBy("part"))
-    tie_path = scratch_path(spark, "shared-parts")
-    parts.withColumn("centre", centre).where("doc_id > centre").select("doc_id", "centre").distinct().write.parquet(tie_path)
+    met_path = scratch_path(spark, "shared-parts")
+    parts.withColumn("centre", centre).where("doc_id > centre").select("doc_id", "centre").distinct().write.parquet(met_path)
+    # Copies of a set have nothing to add: the first text of each set stands for all of them from here on.
+    first = linkable.select("doc_id", *same).join(sets, same).select("doc_id", "first_id").distinct()
+    tied = spark.read.parquet(met_path).join(first, "doc_id").select("centre", F.col("first_id").alias("node"))
+    tied = tied.join(first.withColumnRenamed("doc_id", "centre"), "centre").select("node", F.col("first_id").alias("centre"))
+    tie_path = scratch_path(spark, "shared-parts-of-sets")
+    tied.where("node != centre").distinct().write.parquet(tie_path)
     ties = spark.read.parquet(tie_path)
     met = ties.union(ties.select("centre", "centre").distinct()).toDF("node", "family")
     weights = linkable.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("weight")).groupBy("node").agg(F.max("weight").alias("weight"))
@@ -254,7 +261,7 @@ def similar_text_components(docs: DataFrame, percent: int = 90, length: int = 3)
 
     cells = into_cells(families.join(weights, "node").select(F.col("node").alias("id"), F.col("component").alias("family"), "weight"), BLOCK_SHINGLES)
     cell_path = scratch_path(spark, "family-cells")
-    cells.write.parquet(cell_path)  # as with the copies: few texts have a family, and only those should move
+    cells.write.parquet(cell_path)  # stored, so that Spark knows how few texts have a family and moves only those
     cells = spark.read.parquet(cell_path)
     compared = (
         texts.join(cells.withColumnRenamed("id", "doc_id"), "doc_id")

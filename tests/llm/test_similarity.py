@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,6 +74,23 @@ def test_sketches_keep_similar_sets_together_and_others_apart():
     assert shingle_join.may_link(sizes, sketches, 80, np.zeros(len(sets))).tolist() == list(range(len(sets)))
 
 
+def test_copies_and_rows_without_id_bring_no_keys():
+    """Keys are most of what the join moves; one of equal texts brings them for all."""
+    one, two = text(1, 300), text(2, 300)
+    batch = pa.RecordBatch.from_pydict({"doc_id": pa.array([None, 4, 2, 3, 9], pa.int64()), "text": [one, one, two, one.upper(), two]})
+    (found,) = shingle_join._sketch(90, 3)([batch])
+    assert [len(p) > 0 for p in found.column("parts").to_pylist()] == [False, True, True, False, False]
+    assert len(set(found.column("set_one").to_pylist())) == 2
+
+
+def test_one_id_with_a_copy_and_a_text_of_its_own(spark):
+    """The second text of document 5 is found beside that of document 1, though its first one is a copy."""
+    own = text(3, 400)
+    rows = [(3, text(1, 200)), (5, text(1, 200)), (5, own), (1, own + " more")]
+    got = shingle_join.similar_text_components(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert {(r.doc_id, r.component_id) for r in got} == {(1, 1), (3, 3), (5, 3), (5, 1)}
+
+
 def test_text_components_of_nothing(spark):
     assert shingle_join.similar_text_components(documents(spark, ODD).limit(0)).count() == 0
 
