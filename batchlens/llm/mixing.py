@@ -16,6 +16,7 @@ import heapq
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -87,13 +88,21 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, seed
     spark = docs.sparkSession
     size = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     rows = docs.select("doc_id", "source", size.alias("size"), F.xxhash64("doc_id", F.lit(seed)).alias("turn"), *keep)
-    counted = {r["source"]: r["count"] for r in docs.groupBy("source").count().collect()}  # one row for each source
+    counts = docs.groupBy("source").count().toArrow()  # one row for each source
+    counted = dict(zip(counts["source"].to_pylist(), counts["count"].to_pylist()))
+    place = {s: i for i, s in enumerate(counted)}
+
+    def by_source(columns: dict[str, pa.DataType], rows: list[tuple]) -> DataFrame:
+        """A small table of rows that begin with a source.  As an Arrow table it reaches Spark without Python workers."""
+        of = counts["source"].take(pa.array([place[r[0]] for r in rows], pa.int64()))
+        rest = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(columns.values(), 1)]
+        return F.broadcast(spark.createDataFrame(pa.table([of, *rest], ["of", *columns])))
+
     names = sorted((s for s in counted if s is not None), key=str) + [None] * (None in counted)
-    schema = f"source {docs.schema['source'].dataType.simpleString()}, "
-    shards = F.broadcast(spark.createDataFrame([(s, -(-counted[s] // SHARD_DOCUMENTS)) for s in names], schema + "shards long"))
-    dealt = rows.join(shards.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).withColumn("shard", F.pmod("turn", "shards"))
+    shards = by_source({"shards": pa.int64()}, [(s, -(-counted[s] // SHARD_DOCUMENTS)) for s in names])
+    dealt = rows.join(shards, F.col("source").eqNullSafe(F.col("of"))).withColumn("shard", F.pmod("turn", "shards"))
     parts: dict = {s: [] for s in names}
-    for r in dealt.groupBy("source", "shard").agg(F.sum("size").alias("words")).orderBy("shard").collect():  # one row for each shard
+    for r in dealt.groupBy("source", "shard").agg(F.sum("size").alias("words")).orderBy("shard").toArrow().to_pylist():  # one row for each shard
         parts[r["source"]].append((r["shard"], r["words"]))
 
     sizes = [sum(w for _, w in parts[s]) for s in names]
@@ -109,7 +118,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, seed
             edge = lambda k: k * words // b if b else 0
             end = start + q % b if b else 0
             plan.append((s, shard, n, float(target), q // b if b else 0, edge(start), edge(min(end, b)), edge(max(0, end - b))))
-    table = F.broadcast(spark.createDataFrame(plan, schema.replace("source", "of") + "part long, source_size long, target double, rounds long, low long, high long, wrapped long"))
+    whole = dict.fromkeys(["part", "source_size", "target", "rounds", "low", "high", "wrapped"], pa.int64())
+    table = by_source(whole | {"target": pa.float64()}, plan)
 
     before = Window.partitionBy("source", "shard").orderBy("turn", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     placed = dealt.drop("of", "shards").withColumn("at", F.coalesce(F.sum("size").over(before), F.lit(0)))

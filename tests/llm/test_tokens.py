@@ -92,6 +92,24 @@ def test_few_texts_reach_a_worker_at_once(spark, definition, monkeypatch):
     assert spark.conf.get(packing.ARROW_BATCH) == before
 
 
+def test_long_texts_reach_a_worker_few_at_a_time(spark, definition, monkeypatch):
+    """A batch is bounded by its bytes too, whatever the length of its texts."""
+
+    def batch_bytes(docs, *_):
+        def run(batches):
+            for b in batches:
+                yield pa.RecordBatch.from_pydict({"doc_id": pa.array([b.num_rows]), "start": pa.array([0]), "length": pa.array([b.nbytes]), "ids_crc32": pa.array([0])})
+
+        return docs.mapInArrow(run, "doc_id long, start long, length long, ids_crc32 long")
+
+    monkeypatch.setattr(packing, "token_pieces", batch_bytes)
+    before = spark.conf.get(packing.ARROW_BYTES)
+    docs = spark.range(0, 300, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), 20_000).alias("text"))
+    found = packing.pack_documents(docs, definition, size=10_000_000).collect()
+    assert sum(r.doc_id for r in found) == 300 and max(r.length for r in found) < 600_000
+    assert spark.conf.get(packing.ARROW_BYTES) == before
+
+
 def test_checksums_come_from_the_packed_ids(spark, definition):
     packed = pack_documents(documents(spark, ODD), definition, size=64)
     columns = [c for c in packed.columns if c != "ids"]
