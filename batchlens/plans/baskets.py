item_association_rules: drop purchases of rare items before the first shuffle

Symptom: item_association_rules shuffled 147 MB for a purchases table of about 20 MB.
Evidence: All different purchases were shuffled twice to count items and once more to join those counts, although most belong to items too rare for any rule.
Fix: Items with too few purchases are found first by a plain count; the others are sent to every task (their number is bounded by the wanted support, whatever the size of the history) and only their purchases are shuffled. Item counts join the finished rules.
Effect: at 1 GB of input CPU 622 -> 382 s, shuffle 1.94 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.50 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 537 -> 168 MB; at 6 GB of input CPU 2599 -> 1311 s, shuffle 12.29 -> 2.43 GB, spill 0.11 -> 0.00 GB, read 2.08 -> 2.97 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 944 -> 403 MB; with hot keys, at 1 GB of input CPU 583 -> 401 s, shuffle 1.75 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.49 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 503 -> 168 MB.

@@ -1,9 +1,9 @@
 """Which items are bought together: association rules over purchase baskets.
 
 A basket is the set of items that one user bought on one day.  A pair can only
-be frequent if both of its items are, so rare items leave every basket before
-its items are paired; the items that stay number at most the mean basket size
-divided by the wanted support, however large the history is.
+be frequent if both of its items are, so purchases of rare items leave before
+anything is shuffled; the items that stay number at most the mean number of
+purchases in a basket divided by the wanted support, however large the history is.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from batchlens.sources.tables import read_table
 
 #: Share of all baskets that must hold both items of a rule.
 MIN_SUPPORT = Decimal("0.001")
+#: From this support on, the items that can be frequent are few enough to be sent to every task.
+FEW_ITEMS_SUPPORT = Decimal("0.0001")
 
 
 def association_rules(purchases: DataFrame, min_support: Decimal = MIN_SUPPORT) -> DataFrame:
@@ -26,16 +28,23 @@ def association_rules(purchases: DataFrame, min_support: Decimal = MIN_SUPPORT)
 
     Purchases without a day of eight digits are left out, and repeats within a basket count once.
     """
-    lines = valid_day_purchases(purchases).select("user_id", "day", "item_id").distinct()
+    lines = valid_day_purchases(purchases).select("user_id", "day", "item_id")
     baskets = lines.select("user_id", "day").distinct().count()
     least = math.ceil(min_support * baskets)
-    frequent = lines.groupBy("item_id").agg(F.count(F.lit(1)).alias("held")).where(F.col("held") >= least)
-    left = lines.join(frequent, "item_id").withColumnsRenamed({"item_id": "a", "held": "held_a"})
-    right = left.withColumnsRenamed({"a": "b", "held_a": "held_b"})
-    pairs = left.join(right, ["user_id", "day"]).where("a < b").groupBy("a", "b", "held_a", "held_b").agg(F.count(F.lit(1)).alias("n"))
-    one_way = F.struct(F.col("a").alias("antecedent"), F.col("b").alias("consequent"), F.col("held_a").alias("held"), F.col("held_b").alias("other"))
-    other_way = F.struct(F.col("b").alias("antecedent"), F.col("a").alias("consequent"), F.col("held_b").alias("held"), F.col("held_a").alias("other"))
-    rules = pairs.where(F.col("n") >= least).select("n", F.inline(F.array(one_way, other_way)))
+    # An item is in no more baskets than it has purchases, which are counted without telling baskets apart.
+    often = lines.groupBy("item_id").agg(F.count(F.lit(1)).alias("bought")).where(F.col("bought") >= least).select("item_id")
+    few = min_support >= FEW_ITEMS_SUPPORT
+    members = lines.join(F.broadcast(often) if few else often, "item_id", "left_semi").distinct()
+    left, right = members.withColumnRenamed("item_id", "a"), members.withColumnRenamed("item_id", "b")
+    pairs = left.join(right, ["user_id", "day"]).where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
+
+    one_way = F.struct(F.col("a").alias("antecedent"), F.col("b").alias("consequent"))
+    other_way = F.struct(F.col("b").alias("antecedent"), F.col("a").alias("consequent"))
+    held = members.groupBy("item_id").agg(F.count(F.lit(1)).alias("held"))
+    held = F.broadcast(held) if few else held
+    rules = pairs.select("n", F.inline(F.array(one_way, other_way)))
+    rules = rules.join(held.withColumnRenamed("item_id", "antecedent"), "antecedent")
+    rules = rules.join(held.withColumnsRenamed({"item_id": "consequent", "held": "other"}), "consequent")
     support, confidence = F.col("n") / F.lit(baskets), F.col("n") / F.col("held")
     lift = F.col("n").cast("double") * baskets / (F.col("held").cast("double") * F.col("other"))
     return rules.select("antecedent", "consequent", "n", support.alias("support"), confidence.alias("confidence"), lift.alias("lift"))
